@@ -112,12 +112,12 @@ def date_validity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned invoice rows of the whole feed."""
-    return _clean(typed_feed(spark, tables_dir)).rows
+    return _clean(raw_feed(spark, tables_dir)).rows
 
 
 def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first five cleaned rows in feed order, numbered."""
-    rows = _clean(typed_feed(spark, tables_dir), keep_position=True).rows
+    rows = _clean(raw_feed(spark, tables_dir), keep_position=True).rows
     first = rows.orderBy("arrived_at", "drop_id", "line_no").limit(5)
     return first.select(
         F.row_number().over(Window.orderBy("arrived_at", "drop_id", "line_no")).cast("int").alias("row_no"),
@@ -182,7 +182,7 @@ def inventory_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def new_rows_anti_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned feed rows whose (invoice_id, sale_date) pair is not in the sales table."""
-    return I.new_rows_anti_join(_clean(typed_feed(spark, tables_dir)).rows, _sales(spark, tables_dir))
+    return I.new_rows_anti_join(_clean(raw_feed(spark, tables_dir)).rows, _sales(spark, tables_dir))
 
 
 def coerce_date(spark: SparkSession, tables_dir: str) -> DataFrame:

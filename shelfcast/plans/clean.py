@@ -7,9 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from shelfcast.functions.numbers import null_if_missing
 from shelfcast.operators import cleaning as C
 from shelfcast.schema import PRODUCTS_COLUMNS
 from shelfcast.session import freeze
+from shelfcast.sources.feed import type_feed
 
 
 @dataclass
@@ -20,19 +22,23 @@ class CleanResult:
 
 
 def clean_sales(lines: DataFrame, within: Sequence[str] = (), keep_position: bool = False, check: bool = True) -> CleanResult:
-    """Turn typed feed lines into validated invoice rows.
+    """Turn raw feed lines (text fields) into validated invoice rows.
 
     Steps, in this order: the input must have rows and a ``date`` column;
     keep the first line per invoice id in feed order (within each unit of
     ``within``, e.g. per landed file); parse the date and set aside the lines
     whose date is invalid; fill a missing id with ``Unknown``; keep rows whose
-    unit price and quantity are at least zero.  The cleaned rows are frozen
-    in the checkpoint folder and must not be empty.
+    unit price and quantity are at least zero.  Only the id is read before
+    the deduplication; the other fields are typed after it, so repeats are
+    never parsed.  The cleaned rows are frozen in the checkpoint folder and
+    must not be empty.
     """
     if check:
         C.require_rows(lines, "invoice feed")
     C.require_columns(lines, ["date"])
-    first = C.keep_first(lines, within=within)
+    if "invoice_id" in lines.columns:
+        lines = lines.withColumn("invoice_id", null_if_missing("invoice_id"))
+    first = type_feed(C.keep_first(lines, within=within))
     invalid = C.invalid_date_rows(first)
     extra = [c for c in ("drop_id", "line_no", "arrived_at") if keep_position and c in lines.columns]
     cleaned = C.validate_first_rows(first).select(*extra, *[c for c in PRODUCTS_COLUMNS])

@@ -99,7 +99,7 @@ def plan_ingest(cleaned: DataFrame, products: DataFrame, sales: DataFrame, inven
     p_pairs = _hits(products, PAIR, ids, "_p_pair")
     i_ids = _hits(inventory, [ID], ids, "_i_id")
     flagged = (
-        rows.join(s_pairs.drop_duplicates(PAIR), PAIR, "left")
+        rows.join(s_pairs, PAIR, "left")
         .join(s_ids, ID, "left")
         .join(p_pairs, PAIR, "left")
         .join(i_ids, ID, "left")
@@ -179,7 +179,7 @@ class IngestResult:
 
 
 def ingest_sales(lines: DataFrame, store: TableStore) -> IngestResult:
-    """Clean a feed (as one unit) and load its new invoices into the store.
+    """Clean raw feed lines (as one unit) and load the new invoices into the store.
 
     Cleaning errors are raised before any table is written.
     """
@@ -197,7 +197,8 @@ def ingest_sales(lines: DataFrame, store: TableStore) -> IngestResult:
 
 def insert_new_products(delta: DataFrame, products: DataFrame) -> DataFrame:
     """Delta rows whose (invoice_id, sale_date) pair is absent from ``products``."""
-    return delta.select(*PRODUCTS_COLUMNS).join(products.select(*PAIR).distinct(), PAIR, "left_anti")
+    new = delta.join(products.select(*PAIR).distinct(), PAIR, "left_anti")
+    return new.select(*PRODUCTS_COLUMNS)
 
 
 def insert_new_inventory(delta: DataFrame, inventory: DataFrame) -> DataFrame:

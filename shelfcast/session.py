@@ -20,6 +20,7 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "128MB",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -75,10 +76,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the reliable checkpoint folder and cut its lineage.
-
-    Used before a job writes to a table that the frozen rows were computed
-    from, so that a retried task or a later action never sees the new rows.
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder.
+
+    The result reads that table, so its lineage is cut: a lost executor, a
+    retried task or a later action re-reads the written rows instead of
+    recomputing them from tables that may have changed since.  Used before a
+    job writes to a table the rows were computed from, and for small
+    results that are checked and then used again.  One write pass; the read
+    back gets column pruning and filter pushdown.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = scratch_path(spark, "frozen")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
