@@ -38,8 +38,8 @@ def keep_first(df: DataFrame, key: str = "invoice_id", order: Sequence[str] = FE
 
 def standardize_columns(df: DataFrame, renames: dict[str, str] = STORED_NAMES) -> DataFrame:
     """Rename feed columns to stored names by exact name; absent names are ignored."""
-    present = {old: new for old, new in renames.items() if old in df.columns}
-    return df.withColumnsRenamed(present) if present else df
+    found = {old: new for old, new in renames.items() if old in df.columns}
+    return df.withColumnsRenamed(found) if found else df
 
 
 def require_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -57,9 +57,17 @@ def require_rows(df: DataFrame, what: str = "input") -> DataFrame:
     return df
 
 
+def present(columns: Sequence[str]) -> Column:
+    """True when none of ``columns`` is null; pushed down to the scan as IsNotNull filters."""
+    cond = F.lit(True)
+    for name in columns:
+        cond = cond & F.col(name).isNotNull()
+    return cond
+
+
 def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows with a null in any of ``columns``."""
-    return df.dropna(how="any", subset=list(columns))
+    return df.filter(present(columns))
 
 
 def fill_missing_id(df: DataFrame, key: str = "invoice_id") -> DataFrame:

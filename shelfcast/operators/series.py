@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfcast.operators.cleaning import present
+
 from shelfcast.schema import MONEY_SUM
 
 MIN_SEASONAL_POINTS = 24
@@ -20,7 +22,7 @@ MIN_SEASONAL_POINTS = 24
 
 def daily_sales(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Exact revenue per observed sale date (and keys), rows with a null date or total dropped."""
-    kept = sales.dropna(subset=[*keys, "sale_date", "total_sale"]) if keys else sales.dropna(subset=["sale_date", "total_sale"])
+    kept = sales.filter(present([*keys, "sale_date", "total_sale"])) if keys else sales.filter(present(["sale_date", "total_sale"]))
     return kept.groupBy(*keys, "sale_date").agg(F.sum("total_sale").cast(MONEY_SUM).alias("total_sales"))
 
 
@@ -37,7 +39,7 @@ def daily_product_quantity(inventory: DataFrame, keys: Sequence[str] = ("product
     """Quantity per product and date: exact sum of stock_quantity, 0 when all are null."""
     keys = list(keys)
     return (
-        inventory.dropna(subset=[*keys, date_col])
+        inventory.filter(present([*keys, date_col]))
         .groupBy(*keys, date_col)
         .agg(F.coalesce(F.sum("stock_quantity"), F.lit(0)).cast(MONEY_SUM).alias("quantity"))
     )
@@ -51,7 +53,7 @@ def distinct_products(inventory: DataFrame) -> DataFrame:
 def last_observed_date(inventory: DataFrame, keys: Sequence[str] = ("product_name",)) -> DataFrame:
     """Latest restock_date per key, ignoring rows with a null key or date."""
     keys = list(keys)
-    return inventory.dropna(subset=[*keys, "restock_date"]).groupBy(*keys).agg(F.max("restock_date").alias("last_date"))
+    return inventory.filter(present([*keys, "restock_date"])).groupBy(*keys).agg(F.max("restock_date").alias("last_date"))
 
 
 def ordered_series(daily: DataFrame, keys: Sequence[str] = ("product_name",), date_col: str = "restock_date", value_col: str = "quantity") -> DataFrame:

@@ -201,7 +201,7 @@ def grid_column(grid: Sequence[tuple[float, float, float]]) -> Column:
     )
 
 
-def _spread(df: DataFrame, rows_hint: int, cols: Sequence[str]) -> DataFrame:
+def spread(df: DataFrame, rows_hint: int, cols: Sequence[str]) -> DataFrame:
     """Spread fold inputs over the cluster's task slots.
 
     A handful of series times the grid is tiny in bytes but heavy in CPU, so
@@ -227,7 +227,7 @@ def fit_holt_winters(series: DataFrame, keys: Sequence[str], grid: Sequence[tupl
     fanned = series.select(*keys, "y", F.explode(grid_column(grid)).alias("w")).select(
         *keys, "y", "w.alpha", "w.beta", "w.gamma"
     )
-    fanned = _spread(fanned, expected_series * len(grid), [*keys, "alpha", "beta", "gamma"])
+    fanned = spread(fanned, expected_series * len(grid), [*keys, "alpha", "beta", "gamma"])
     fitted = fanned.select(
         *keys,
         "alpha",
@@ -306,7 +306,7 @@ def tune_holt_winters(fitted: DataFrame, series: DataFrame, keys: Sequence[str],
             (F.col("ca") >= 0) & (F.col("ca") <= 1) & (F.col("cb") >= 0) & (F.col("cb") <= F.col("ca"))
             & (F.col("cg") >= 0) & (F.col("cg") <= 1 - F.col("ca"))
         )
-        feasible = _spread(feasible, expected_series * n_moves, [*keys, "ca", "cb", "cg"])
+        feasible = spread(feasible, expected_series * n_moves, [*keys, "ca", "cb", "cg"])
         scored = feasible.select(
             *keys, "y", "step", "cur", "ca", "cb", "cg",
             holt_winters_fold(F.col("y"), F.col("ca"), F.col("cb"), F.col("cg"), m, horizon)["sse"].alias("csse"),

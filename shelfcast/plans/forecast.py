@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.operators.cleaning import present
+
 from shelfcast.functions.dates import format_date, month_end_after, month_start, next_month
 from shelfcast.operators import series as S
 from shelfcast.operators import smoothing as M
@@ -117,7 +119,7 @@ def holt_winters_tuned_fit(sales: DataFrame) -> DataFrame:
 
 def branch_sales_forecast(sales: DataFrame, grid=None) -> DataFrame:
     """Per branch: 12 daily revenue forecasts from the branch's own grid choice."""
-    kept = sales.dropna(subset=["branch", "sale_date", "total_sale"])
+    kept = sales.filter(present(["branch", "sale_date", "total_sale"]))
     series = freeze(revenue_series(kept, ["branch"]).filter(F.size("y") >= S.MIN_SEASONAL_POINTS))
     n_series = series.count()
     fitted = M.fit_holt_winters(series, ["branch"], grid, expected_series=max(n_series, 1))
@@ -132,7 +134,8 @@ def demand_series(inventory: DataFrame, keys: Sequence[str] = ("product_name",),
 
 
 def _linear_forecast(dense: DataFrame, keys: Sequence[str]) -> DataFrame:
-    kept = dense.filter(F.col("points") >= 2)
+    slots = dense.sparkSession.sparkContext.defaultParallelism
+    kept = M.spread(dense.filter(F.col("points") >= 2), slots * 64, list(keys))
     fit = kept.select(*keys, "last_date", M.holt_linear_least_squares_fold(F.col("y")).alias("fit"))
     return fit.select(
         *keys, next_month("last_date").alias("forecast_month"), F.col("fit.forecast").alias("forecast_inventory")
@@ -192,7 +195,7 @@ def inventory_with_branch(inventory: DataFrame, sales: DataFrame, grain: Sequenc
 
 def branch_product_demand_forecast(inventory: DataFrame, sales: DataFrame) -> DataFrame:
     """Next-day demand per branch and product with Holt's linear trend (0.8, 0.2)."""
-    inv = inventory.dropna(subset=["product_name", "restock_date"])
+    inv = inventory.filter(present(["product_name", "restock_date"]))
     joined = inventory_with_branch(inv, sales, ["product_name", "restock_date"]).filter(F.col("branch").isNotNull())
     dense = demand_series(joined, ["branch", "product_name"])
     return _linear_forecast(dense, ["branch", "product_name"]).select(
@@ -211,7 +214,7 @@ def _complete_month_bounds(first: dt.date, last: dt.date) -> tuple[dt.date, dt.d
 
 def monthly_revenue_series(sales: DataFrame) -> tuple[DataFrame, dt.date | None, dt.date | None]:
     """Revenue per complete month as one series (months without rows 0), with its month range."""
-    kept = sales.dropna(subset=["sale_date", "total_sale"])
+    kept = sales.filter(present(["sale_date", "total_sale"]))
     monthly = freeze(
         kept.groupBy(month_start("sale_date").alias("month")).agg(
             F.sum("total_sale").alias("total"), F.min("sale_date").alias("_lo"), F.max("sale_date").alias("_hi")
@@ -245,7 +248,7 @@ def monthly_sales_forecast(sales: DataFrame, grid=None) -> DataFrame:
 
 def monthly_demand_forecast(inventory: DataFrame) -> DataFrame:
     """Next month's demand per product from complete months, Holt's linear trend (0.8, 0.2)."""
-    kept = inventory.dropna(subset=["product_name", "restock_date"])
+    kept = inventory.filter(present(["product_name", "restock_date"]))
     monthly = freeze(
         kept.groupBy("product_name", month_start("restock_date").alias("month")).agg(
             F.coalesce(F.sum("stock_quantity"), F.lit(0)).alias("quantity"),
@@ -324,7 +327,7 @@ def zip_forecasts(sales_rows: DataFrame, inventory_rows: DataFrame) -> DataFrame
 
 def sales_trend(sales: DataFrame, grid=None) -> DataFrame:
     """Monthly revenue history followed by the 12 monthly forecasts."""
-    kept = sales.dropna(subset=["sale_date", "total_sale"])
+    kept = sales.filter(present(["sale_date", "total_sale"]))
     actual = kept.groupBy(F.last_day("sale_date").alias("month_end")).agg(
         F.sum("total_sale").cast("double").alias("total")
     ).select(F.lit("actual").alias("kind"), "month_end", "total")

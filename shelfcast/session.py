@@ -39,6 +39,11 @@ def build_session(master: str = "local[*]", app_name: str = "shelfcast", shuffle
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    # File listing runs one task per folder up to this many tasks; size it to
+    # the cluster so that listing thousands of landed files is not a storm of
+    # tiny tasks on a small cluster.
+    slots = spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(min(10000, max(32, 4 * slots))))
     checkpoint_root(spark)
     return spark
 
