@@ -70,19 +70,38 @@ def new_rows_anti_join(cleaned: DataFrame, sales: DataFrame) -> DataFrame:
     return cleaned.join(keys, cond, "left_anti")
 
 
-def _hits(stored: DataFrame, cols: list[str], ids: DataFrame, flag: str) -> DataFrame:
-    """Distinct stored keys among the feed's ids, tagged with ``flag``.
-
-    The semi-join keeps only stored rows whose id occurs in the feed, so the
-    history is scanned once per table and only feed-sized key sets move on.
-    """
-    return stored.select(*cols).join(ids, ID, "left_semi").distinct().withColumn(flag, F.lit(True))
+# Feed id sets up to this many rows are broadcast to the scans of the stored
+# tables (a few hundred MB at most); larger ones are joined by shuffle.
+MAX_BROADCAST_IDS = 5_000_000
 
 
 def _is(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(False))
 
 
+def stored_key_flags(products: DataFrame, sales: DataFrame, inventory: DataFrame, ids: DataFrame, n_ids: int) -> tuple[DataFrame, DataFrame]:
+    """Which feed keys the stored tables already hold.
+
+    The three tables' keys are stacked and kept only for ids in the feed (one
+    semi-join; the id set is broadcast when ``n_ids`` is within the bound, so
+    the history is scanned in place with no shuffle).  Returns per pair
+    ``(_s_pair, _p_pair)`` and per id ``(_s_id, _i_id)``, each a partial
+    aggregate over feed-sized data.
+    """
+    keys = (
+        sales.select(ID, "sale_date", F.lit(1).alias("_s"), F.lit(0).alias("_p"), F.lit(0).alias("_i"))
+        .unionByName(products.select(ID, "sale_date", F.lit(0).alias("_s"), F.lit(1).alias("_p"), F.lit(0).alias("_i")))
+        .unionByName(inventory.select(ID, F.lit(None).cast("date").alias("sale_date"), F.lit(0).alias("_s"), F.lit(0).alias("_p"), F.lit(1).alias("_i")))
+    )
+    probe = F.broadcast(ids) if n_ids <= MAX_BROADCAST_IDS else ids
+    hits = keys.join(probe, ID, "left_semi")
+    per_pair = hits.filter(F.col("sale_date").isNotNull()).groupBy(*PAIR).agg(
+        (F.max("_s") == 1).alias("_s_pair"), (F.max("_p") == 1).alias("_p_pair")
+    )
+    per_id = hits.groupBy(ID).agg((F.max("_s") == 1).alias("_s_id"), (F.max("_i") == 1).alias("_i_id"))
+    return per_pair, per_id
+
+
 def plan_ingest(cleaned: DataFrame, products: DataFrame, sales: DataFrame, inventory: DataFrame, by_file: bool = False) -> DataFrame:
     """Flag every cleaned row: ``is_new`` and where it is appended.
 
@@ -93,17 +112,9 @@ def plan_ingest(cleaned: DataFrame, products: DataFrame, sales: DataFrame, inven
     """
     unit = F.struct("arrived_at", "drop_id") if by_file else F.lit(0)
     rows = cleaned.withColumn("_u", unit)
-    ids = rows.select(ID).distinct()
-    s_pairs = _hits(sales, PAIR, ids, "_s_pair")
-    s_ids = s_pairs.select(ID).distinct().withColumn("_s_id", F.lit(True))
-    p_pairs = _hits(products, PAIR, ids, "_p_pair")
-    i_ids = _hits(inventory, [ID], ids, "_i_id")
-    flagged = (
-        rows.join(s_pairs, PAIR, "left")
-        .join(s_ids, ID, "left")
-        .join(p_pairs, PAIR, "left")
-        .join(i_ids, ID, "left")
-    )
+    ids = freeze(rows.select(ID).distinct())
+    per_pair, per_id = stored_key_flags(products, sales, inventory, ids, ids.count())
+    flagged = rows.join(per_pair, PAIR, "left").join(per_id, ID, "left")
     if not by_file:
         is_new = ~_is("_s_pair")
         out = flagged.select(
