@@ -72,6 +72,19 @@ class TableStore:
         rows.write.mode("overwrite").parquet(self.path(name))
 
 
+def forecast_columns(store: TableStore, name: str) -> DataFrame:
+    """The two viewing columns of a stored forecast table: month and value.
+
+    The demand forecast's value is shown as ``predicted_inventory``.
+    """
+    table = store.read(name)
+    if name == "forecast_sales":
+        return table.select("forecast_month", "forecast_sales_next_month")
+    if name == "forecast_inventory":
+        return table.select("forecast_month", F.col("forecast_inventory").alias("predicted_inventory"))
+    raise ValueError(f"{name!r} is not a forecast table")
+
+
 def align_to(rows: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``rows`` in ``schema``'s column order and types; missing columns are null."""
     present = set(rows.columns)

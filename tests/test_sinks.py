@@ -44,3 +44,13 @@ def test_jdbc_round_trip(spark):
     back = jdbc_roundtrip(df, url, "SALES_T", "sale_date", num_partitions=3, properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     assert back.schema == df.schema
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_forecast_columns(spark, scratch):
+    from shelfcast.sources.store import forecast_columns
+
+    store = TableStore(spark, f"{scratch}/store")
+    store.seed("forecast_inventory", spark.createDataFrame([("Food", dt.date(2024, 2, 1), 3.5)], "product_name string, forecast_month date, forecast_inventory double"))
+    assert forecast_columns(store, "forecast_inventory").columns == ["forecast_month", "predicted_inventory"]
+    with pytest.raises(ValueError):
+        forecast_columns(store, "forecast_sales")
