@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs return.
+"""Expected results as SQL (DuckDB dialect): what each job returns.
 
 Each constant is one SELECT over the tables ``invoice_drops``, ``products``,
 ``sales_history`` and ``inventory`` registered as views under those names.
@@ -269,8 +269,8 @@ BASE_TABLE_CONSISTENCY_SQL = (
     "AND a.invoice_id IN (SELECT invoice_id FROM s) AND a.invoice_id IN (SELECT invoice_id FROM i))"
 )
 
-# Job name -> reference SQL, for every job whose result SQL can state exactly.
-REFERENCE_SQL = {
+# Job name -> SQL of its expected result, for every job whose result SQL can state exactly.
+EXPECTED_SQL = {
     "csv_scan": CSV_SCAN_SQL,
     "dedupe_keep_first": DEDUPE_KEEP_FIRST_SQL,
     "clean_sales": CLEAN_SALES_SQL,

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with DuckDB's result of reference SQL."""
+"""Helpers to compare a Spark result with DuckDB running the expected-result SQL."""
 
 from __future__ import annotations
 
@@ -64,4 +64,4 @@ def compare(spark_result, duck_result) -> str | None:
         return None
     only_a = list((a - b).items())[:3]
     only_b = list((b - a).items())[:3]
-    return f"rows differ ({sum(a.values())} vs {sum(b.values())}); spark only: {only_a}; reference only: {only_b}"
+    return f"rows differ ({sum(a.values())} vs {sum(b.values())}); spark only: {only_a}; expected only: {only_b}"

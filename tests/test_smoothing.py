@@ -49,7 +49,7 @@ def _series(spark, rows):
     return spark.createDataFrame(rows, "key string, y array<double>")
 
 
-def test_holt_winters_fixture(spark):
+def test_holt_winters_known_values(spark):
     df = _series(spark, [("x", SEASONAL)])
     fit = df.select(M.holt_winters_fold(F.col("y"), F.lit(0.5), F.lit(0.1), F.lit(0.2)).alias("f")).first().f
     assert fit.sse == pytest.approx(1308.830104, abs=1e-6)
@@ -57,7 +57,7 @@ def test_holt_winters_fixture(spark):
     assert fit.forecasts == pytest.approx(expected, abs=1e-4)
 
 
-def test_grid_fixture(spark):
+def test_grid_known_choice(spark):
     assert len(M.default_grid()) == 70
     best = M.fit_holt_winters(_series(spark, [("x", SEASONAL)]), ["key"]).first()
     assert (best.alpha, best.beta, best.gamma) == (0.7, 0.0, 0.3)
@@ -86,7 +86,7 @@ HOLT_CASES = [
 ]
 
 
-def test_holt_linear_fixtures(spark):
+def test_holt_linear_known_values(spark):
     df = _series(spark, [(str(i), y) for i, (y, _, _) in enumerate(HOLT_CASES)])
     out = {
         r.key: r
