@@ -41,34 +41,37 @@ def _require_dates(sales: DataFrame) -> None:
         raise ValueError("no valid sale date in the sales table")
 
 
-def revenue_series(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Observed daily revenue per key (or for the whole chain) as a date-ordered array."""
-    daily = S.daily_sales(sales, keys)
+def series_from_daily(daily: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Daily revenue totals (``sale_date``, ``total_sales``) as one date-ordered array per key."""
     group = list(keys) if keys else [ALL]
     source = daily if keys else _single(daily)
     return S.observed_series(source, group, "sale_date", "total_sales")
 
 
-def sales_series_checked(sales: DataFrame) -> DataFrame:
-    """The chain's daily revenue series, after the checks forecasting requires.
+def revenue_series(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Observed daily revenue per key (or for the whole chain) as a date-ordered array."""
+    return series_from_daily(S.daily_sales(sales, keys), keys)
+
+
+def forecast_sales(sales: DataFrame, grid=None) -> SalesForecast:
+    """Forecast 12 daily steps of chain revenue, weights chosen from the grid.
 
-    Raises when no row has a sale date or when no daily total remains.  The
-    series (one row) is frozen so the checks and the fit read it once.
+    Raises when no row has a sale date or no daily total remains.  Fewer than
+    24 observed dates gives status ``too_short`` and no rows.  Steps are
+    labelled with month ends starting at the last sale's month.
     """
     _require_dates(sales)
-    series = freeze(revenue_series(sales))
-    if series.isEmpty():
-        raise ValueError("no daily revenue total remains after dropping rows without a date or total")
-    return series
+    return forecast_sales_from_daily(S.daily_sales(sales), grid)
 
 
-def forecast_sales(sales: DataFrame, grid=None) -> SalesForecast:
-    """Forecast 12 daily steps of chain revenue, weights chosen from the grid.
+def forecast_sales_from_daily(daily: DataFrame, grid=None) -> SalesForecast:
+    """The chain's sales forecast from daily revenue totals (``sale_date``, ``total_sales``).
 
-    Fewer than 24 observed dates gives status ``too_short`` and no rows.
-    Steps are labelled with month ends starting at the last sale's month.
+    The series (one row) is frozen so the checks and the fit read it once.
     """
-    series = sales_series_checked(sales)
+    series = freeze(series_from_daily(daily))
+    if series.isEmpty():
+        raise ValueError("no daily revenue total remains after dropping rows without a date or total")
     points = series.select(F.size("y")).first()[0]
     if points < S.MIN_SEASONAL_POINTS:
         empty = series.sparkSession.createDataFrame([], "forecast_month date, forecast_sales_next_month double")
@@ -152,6 +155,12 @@ def forecast_inventory(inventory: DataFrame, gaps: str = "zero") -> DataFrame:
     return _linear_forecast(demand_series(inventory, ["product_name"], gaps), ["product_name"])
 
 
+def forecast_inventory_from_daily(daily: DataFrame, gaps: str = "zero") -> DataFrame:
+    """The per-product demand forecast from daily totals (``product_name``, ``restock_date``, ``quantity``)."""
+    dense = S.dense_series(daily, ["product_name"], "restock_date", "quantity", gaps=gaps)
+    return _linear_forecast(dense, ["product_name"])
+
+
 def skipped_products(inventory: DataFrame) -> DataFrame:
     """Products left out of the demand forecast because they have a single day."""
     return demand_series(inventory).filter(F.col("points") < 2).select("product_name", "first_date")

@@ -126,3 +126,22 @@ def test_quarantine_stream_replay_is_idempotent(spark, scratch):
     again = S.run_quarantine_stream(spark, landing, f"{scratch}/q", f"{scratch}/ckpt", files_per_batch=2).collect()
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, again), key=repr)
     assert any(r.reason == "invalid_date" for r in first)
+
+
+def test_daily_totals_follow_the_tables(spark, scratch):
+    from shelfcast.operators.series import daily_product_quantity
+
+    os.makedirs(f"{scratch}/landing")
+    landing = _land(spark, f"{scratch}/landing")
+    store = _empty_store(spark, f"{scratch}/store")
+    handler_totals = S.DailyTotals(f"{scratch}/totals")
+    handler_totals.initialise(store)
+    broken = CrashAfterProducts(store, f"{scratch}/log", crash_batch=1, totals=handler_totals)
+    with pytest.raises(Exception):
+        _run(spark, landing, store, f"{scratch}/ckpt", f"{scratch}/log", broken)
+    totals = S.run_ingest_stream(spark, landing, store, f"{scratch}/ckpt", f"{scratch}/log", files_per_batch=1, paired_csv=f"{scratch}/pairs", totals_root=f"{scratch}/totals")
+    revenue = sorted(map(tuple, totals.latest(spark, "revenue").collect()), key=repr)
+    assert revenue == sorted(map(tuple, daily_sales(store.read("sales_history")).collect()), key=repr)
+    demand = sorted(map(tuple, totals.latest(spark, "demand").collect()), key=repr)
+    assert demand == sorted(map(tuple, daily_product_quantity(store.read("inventory")).collect()), key=repr)
+    assert store.read("forecast_inventory").count() > 0
