@@ -26,3 +26,24 @@ def test_projection_reaches_scan(spark, data_root):
 def test_keep_first_limits_before_shuffle(spark, data_root):
     plan = _plan(jobs.dedupe_keep_first(spark, os.path.join(data_root, "sf0.001")))
     assert "Partial" in plan and "WindowGroupLimit" in plan
+
+
+def test_no_cross_products_anywhere(spark, data_root):
+    import inspect
+
+    tables = os.path.join(data_root, "sf0.001")
+    skip = {"raw_feed", "typed_feed"}
+    for name, fn in inspect.getmembers(jobs, inspect.isfunction):
+        if fn.__module__ != jobs.__name__ or name.startswith("_") or name in skip:
+            continue
+        plan = _plan(fn(spark, tables))
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan, name
+
+
+def test_partitioning_does_not_change_cleaning(spark, data_root):
+    from shelfcast.plans.clean import clean_sales
+
+    feed = jobs.raw_feed(spark, os.path.join(data_root, "sf0.001"))
+    one = sorted(map(tuple, clean_sales(feed.coalesce(1)).rows.collect()), key=repr)
+    many = sorted(map(tuple, clean_sales(feed.repartition(13)).rows.collect()), key=repr)
+    assert one == many
