@@ -274,7 +274,7 @@ def _moves(reach: int = 2) -> Column:
     )
 
 
-def tune_holt_winters(fitted: DataFrame, series: DataFrame, keys: Sequence[str], rounds: int = 12, first_step: float = 0.05, m: int = SEASON, horizon: int = HORIZON, expected_series: int = 1) -> DataFrame:
+def tune_holt_winters(fitted: DataFrame, series: DataFrame, keys: Sequence[str], rounds: int = 8, first_step: float = 0.05, m: int = SEASON, horizon: int = HORIZON, expected_series: int = 1) -> DataFrame:
     """Refine grid weights by a zooming local search over the continuous box.
 
     Starting from each series' best grid candidate, every round evaluates a
@@ -327,7 +327,7 @@ def tune_holt_winters(fitted: DataFrame, series: DataFrame, keys: Sequence[str],
             F.when(improved, F.col("nb.sse")).otherwise(F.col("cur.sse")).alias("sse"),
             (F.col("step") / 2).alias("step"),
         )
-        if (i + 1) % 6 == 0 and i + 1 < rounds:
+        if (i + 1) % 4 == 0 and i + 1 < rounds:
             state = freeze(state)
     final = state.select(
         *keys,

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.plans.clean import clean_sales
-from shelfcast.schema import INVENTORY_COLUMNS, PRODUCTS_COLUMNS, SALES_COLUMNS
+from shelfcast.schema import PRODUCTS_COLUMNS
 from shelfcast.session import freeze
 from shelfcast.sources.store import TableStore
 
@@ -62,10 +62,14 @@ def inventory_projection(rows: DataFrame) -> DataFrame:
 def new_rows_anti_join(cleaned: DataFrame, sales: DataFrame) -> DataFrame:
     """Cleaned rows whose (invoice_id, sale_date) pair is not in ``sales``; nulls match nulls.
 
-    The stored keys are deduplicated first (a partial aggregate), so a pair
-    stored many times is combined before it reaches the join.
+    Only stored keys of the cleaned rows' ids are looked up (see
+    :func:`keys_for_ids`), deduplicated by a partial aggregate, so neither
+    the whole history nor a pair stored many times reaches the join.
     """
-    keys = sales.select(F.col("invoice_id").alias("_k_id"), F.col("sale_date").alias("_k_date")).distinct()
+    ids, n_ids = _ids_of(cleaned)
+    keys = keys_for_ids(sales, PAIR, ids, n_ids).select(
+        F.col("invoice_id").alias("_k_id"), F.col("sale_date").alias("_k_date")
+    )
     cond = cleaned["invoice_id"].eqNullSafe(keys["_k_id"]) & cleaned["sale_date"].eqNullSafe(keys["_k_date"])
     return cleaned.join(keys, cond, "left_anti")
 
@@ -79,6 +83,23 @@ def _is(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(False))
 
 
+def keys_for_ids(stored: DataFrame, cols: list[str], ids: DataFrame, n_ids: int) -> DataFrame:
+    """Distinct stored keys (``cols``) whose id is one of ``ids``; a null id matches a null id.
+
+    ``ids`` is broadcast when ``n_ids`` is within the bound, so the stored
+    table is scanned in place and only keys of the given ids move on.
+    """
+    probe = ids.select(F.col(ID).alias("_probe_id"))
+    probe = F.broadcast(probe) if n_ids <= MAX_BROADCAST_IDS else probe
+    keys = stored.select(*cols)
+    return keys.join(probe, keys[ID].eqNullSafe(probe["_probe_id"]), "left_semi").distinct()
+
+
+def _ids_of(rows: DataFrame) -> tuple[DataFrame, int]:
+    ids = freeze(rows.select(ID).distinct())
+    return ids, ids.count()
+
+
 def stored_key_flags(products: DataFrame, sales: DataFrame, inventory: DataFrame, ids: DataFrame, n_ids: int) -> tuple[DataFrame, DataFrame]:
     """Which feed keys the stored tables already hold.
 
@@ -112,8 +133,8 @@ def plan_ingest(cleaned: DataFrame, products: DataFrame, sales: DataFrame, inven
     """
     unit = F.struct("arrived_at", "drop_id") if by_file else F.lit(0)
     rows = cleaned.withColumn("_u", unit)
-    ids = freeze(rows.select(ID).distinct())
-    per_pair, per_id = stored_key_flags(products, sales, inventory, ids, ids.count())
+    ids, n_ids = _ids_of(rows)
+    per_pair, per_id = stored_key_flags(products, sales, inventory, ids, n_ids)
     flagged = rows.join(per_pair, PAIR, "left").join(per_id, ID, "left")
     if not by_file:
         is_new = ~_is("_s_pair")
@@ -173,8 +194,8 @@ def apply_plan(plan: DataFrame, store: TableStore, guarded: bool = False) -> Loa
         if counts[flag] == 0:
             continue
         if guarded:
-            stored_keys = store.read_or_empty(table).select(*key).join(rows.select(ID).distinct(), ID, "left_semi")
-            rows = rows.join(stored_keys.distinct(), key, "left_anti")
+            ids, n_ids = _ids_of(rows)
+            rows = rows.join(keys_for_ids(store.read_or_empty(table), key, ids, n_ids), key, "left_anti")
         store.append(table, rows)
     return LoadCounts(counts["to_products"], counts["to_inventory"], counts["to_sales"])
 
@@ -208,18 +229,21 @@ def ingest_sales(lines: DataFrame, store: TableStore) -> IngestResult:
 
 def insert_new_products(delta: DataFrame, products: DataFrame) -> DataFrame:
     """Delta rows whose (invoice_id, sale_date) pair is absent from ``products``."""
-    new = delta.join(products.select(*PAIR).distinct(), PAIR, "left_anti")
+    ids, n_ids = _ids_of(delta)
+    new = delta.join(keys_for_ids(products, PAIR, ids, n_ids), PAIR, "left_anti")
     return new.select(*PRODUCTS_COLUMNS)
 
 
 def insert_new_inventory(delta: DataFrame, inventory: DataFrame) -> DataFrame:
     """Delta rows, shaped as inventory rows, whose id is absent from ``inventory``."""
-    return inventory_projection(delta).join(inventory.select(ID).distinct(), ID, "left_anti")
+    ids, n_ids = _ids_of(delta)
+    return inventory_projection(delta).join(keys_for_ids(inventory, [ID], ids, n_ids), ID, "left_anti")
 
 
 def insert_new_sales(delta: DataFrame, sales: DataFrame) -> DataFrame:
     """Delta rows, shaped as sales rows, whose id is absent from ``sales``."""
-    return sales_projection(delta).join(sales.select(ID).distinct(), ID, "left_anti")
+    ids, n_ids = _ids_of(delta)
+    return sales_projection(delta).join(keys_for_ids(sales, [ID], ids, n_ids), ID, "left_anti")
 
 
 def append_new(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
@@ -231,8 +255,6 @@ def append_new(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "INVENTORY_COLUMNS",
-    "SALES_COLUMNS",
     "apply_plan",
     "ingest_sales",
     "insert_new_inventory",
