@@ -96,7 +96,8 @@ def keys_for_ids(stored: DataFrame, cols: list[str], ids: DataFrame, n_ids: int)
 
 
 def _ids_of(rows: DataFrame) -> tuple[DataFrame, int]:
-    ids = freeze(rows.select(ID).distinct())
+    """The distinct ids of ``rows`` (frozen rows, so recounting them is cheap) and their number."""
+    ids = rows.select(ID).distinct()
     return ids, ids.count()
 
 
@@ -116,10 +117,15 @@ def stored_key_flags(products: DataFrame, sales: DataFrame, inventory: DataFrame
     )
     probe = F.broadcast(ids) if n_ids <= MAX_BROADCAST_IDS else ids
     hits = keys.join(probe, ID, "left_semi")
-    per_pair = hits.filter(F.col("sale_date").isNotNull()).groupBy(*PAIR).agg(
-        (F.max("_s") == 1).alias("_s_pair"), (F.max("_p") == 1).alias("_p_pair")
+    # One aggregate over the matched keys, frozen (feed-sized) so that both
+    # flag sets below read it and the history is scanned once.
+    per_key = freeze(
+        hits.groupBy(ID, "sale_date").agg(
+            (F.max("_s") == 1).alias("_s_pair"), (F.max("_p") == 1).alias("_p_pair"), (F.max("_i") == 1).alias("_i_key")
+        )
     )
-    per_id = hits.groupBy(ID).agg((F.max("_s") == 1).alias("_s_id"), (F.max("_i") == 1).alias("_i_id"))
+    per_pair = per_key.filter(F.col("sale_date").isNotNull()).select(*PAIR, "_s_pair", "_p_pair")
+    per_id = per_key.groupBy(ID).agg(F.max("_s_pair").alias("_s_id"), F.max("_i_key").alias("_i_id"))
     return per_pair, per_id
 
 
