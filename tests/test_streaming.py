@@ -145,3 +145,34 @@ def test_daily_totals_follow_the_tables(spark, scratch):
     demand = sorted(map(tuple, totals.latest(spark, "demand").collect()), key=repr)
     assert demand == sorted(map(tuple, daily_product_quantity(store.read("inventory")).collect()), key=repr)
     assert store.read("forecast_inventory").count() > 0
+
+
+def _land_csv(folder):
+    import csv
+
+    from shelfcast.schema import FEED_COLUMNS
+
+    for rank, (drop_id, arrived, lines) in enumerate(_files()):
+        path = os.path.join(folder, f"drop-{drop_id}.csv")
+        with open(path, "w", newline="", encoding="utf-8") as fh:
+            writer = csv.writer(fh)
+            writer.writerow(["drop_id", "line_no", "arrived_at", *FEED_COLUMNS])
+            for i, line in enumerate(lines, start=1):
+                writer.writerow([drop_id, i, arrived.strftime("%Y-%m-%dT%H:%M:%S"), *line.split(",")])
+        os.utime(path, (1_600_000_000 + rank, 1_600_000_000 + rank))
+    return folder
+
+
+def test_csv_landing_matches_parquet_landing(spark, scratch):
+    os.makedirs(f"{scratch}/pq")
+    os.makedirs(f"{scratch}/csv")
+    parquet_landing = _land(spark, f"{scratch}/pq")
+    csv_landing = _land_csv(f"{scratch}/csv")
+    a = _empty_store(spark, f"{scratch}/a")
+    S.run_ingest_stream(spark, parquet_landing, a, f"{scratch}/ck-a", f"{scratch}/log-a", files_per_batch=2)
+    b = _empty_store(spark, f"{scratch}/b")
+    S.run_ingest_stream(spark, csv_landing, b, f"{scratch}/ck-b", f"{scratch}/log-b", files_per_batch=2, fmt="csv")
+    assert _tables(a) == _tables(b)
+    qa = S.run_quarantine_stream(spark, parquet_landing, f"{scratch}/qa", f"{scratch}/ck-qa").collect()
+    qb = S.run_quarantine_stream(spark, csv_landing, f"{scratch}/qb", f"{scratch}/ck-qb", fmt="csv").collect()
+    assert sorted(map(tuple, qa), key=repr) == sorted(map(tuple, qb), key=repr)
