@@ -42,8 +42,9 @@ def write_csv_file(folder: str, lines: list[str], name: str = "feed.csv", header
     return path
 
 
-def split_line(line: str) -> list[str | None]:
-    return [v for v in line.split(",")]
+def split_line(line) -> list[str | None]:
+    """A line's fields: a list as given, or a comma-separated text."""
+    return list(line) if isinstance(line, (list, tuple)) else line.split(",")
 
 
 def feed_frame(spark, files: list[tuple[int, dt.datetime, list[str]]]):
