@@ -15,10 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.operators.cleaning import present
-
 from shelfcast.functions.dates import format_date, month_end_after, month_start, next_month
 from shelfcast.operators import series as S
+from shelfcast.operators.cleaning import present
 from shelfcast.operators import smoothing as M
 from shelfcast.session import freeze
 
@@ -70,9 +69,10 @@ def forecast_sales_from_daily(daily: DataFrame, grid=None) -> SalesForecast:
     The series (one row) is frozen so the checks and the fit read it once.
     """
     series = freeze(series_from_daily(daily))
-    if series.isEmpty():
+    first = series.select(F.size("y")).first()
+    if first is None:
         raise ValueError("no daily revenue total remains after dropping rows without a date or total")
-    points = series.select(F.size("y")).first()[0]
+    points = first[0]
     if points < S.MIN_SEASONAL_POINTS:
         empty = series.sparkSession.createDataFrame([], "forecast_month date, forecast_sales_next_month double")
         return SalesForecast(empty, "too_short", points)
