@@ -62,7 +62,9 @@ def _sum(arr: Column) -> Column:
 def holt_winters_fold(y: Column, alpha: Column, beta: Column, gamma: Column, m: int = SEASON, horizon: int = HORIZON) -> Column:
     """Fit additive Holt-Winters at given weights: struct(sse, level, trend, forecasts).
 
-    ``y`` must hold at least ``2 * m`` points.
+    ``y`` must hold at least ``2 * m`` points.  The state keeps the last ``m``
+    seasonal terms as scalar fields ``s0`` (oldest, s[t-m]) to ``s{m-1}``
+    that shift by one each step, which is cheaper than rebuilding an array.
     """
     first = F.slice(y, 1, m)
     l0 = _sum(first) / m
@@ -70,14 +72,14 @@ def holt_winters_fold(y: Column, alpha: Column, beta: Column, gamma: Column, m:
     start = F.struct(
         l0.alias("l"),
         b0.alias("b"),
-        F.transform(first, lambda v: v - l0).alias("s"),
+        *[(F.element_at(y, i + 1) - l0).alias(f"s{i}") for i in range(m)],
         F.lit(0.0).cast("double").alias("sse"),
     )
 
     def step(acc, yt):
         l_prev = acc["l"]
         b_prev = acc["b"]
-        s_old = F.element_at(acc["s"], 1)
+        s_old = acc["s0"]
         e = yt - (l_prev + b_prev + s_old)
         level = alpha * (yt - s_old) + (1 - alpha) * (l_prev + b_prev)
         trend = beta * (level - l_prev) + (1 - beta) * b_prev
@@ -85,15 +87,17 @@ def holt_winters_fold(y: Column, alpha: Column, beta: Column, gamma: Column, m:
         return F.struct(
             level.alias("l"),
             trend.alias("b"),
-            F.concat(F.slice(acc["s"], 2, m - 1), F.array(season)).alias("s"),
+            *[acc[f"s{i + 1}"].alias(f"s{i}") for i in range(m - 1)],
+            season.alias(f"s{m - 1}"),
             (acc["sse"] + e * e).alias("sse"),
         )
 
     def finish(acc):
+        seasons = F.array(*[acc[f"s{i}"] for i in range(m)])
         steps = F.sequence(F.lit(1), F.lit(horizon))
         forecasts = F.transform(
             steps,
-            lambda h: acc["l"] + h.cast("double") * acc["b"] + F.element_at(acc["s"], F.pmod(h - 1, F.lit(m)) + 1),
+            lambda h: acc["l"] + h.cast("double") * acc["b"] + F.element_at(seasons, F.pmod(h - 1, F.lit(m)) + 1),
         )
         return F.struct(
             acc["sse"].alias("sse"),
