@@ -15,6 +15,8 @@ T0 = dt.datetime(2019, 1, 10, 8, 0, 0)
 
 
 def _files():
+    # Made-up landed files: re-sent invoices with moved dates and a file
+    # whose lines are all rejected.
     l = DIRTY_LINES
     moved = [x.replace("1/5/2019", "1/15/2019") for x in l]
     return [
