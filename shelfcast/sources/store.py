@@ -49,6 +49,10 @@ class TableStore:
         self.check_name(name)
         return self._load(name)
 
+    def read_all(self, names=("products", "sales_history", "inventory")) -> dict[str, DataFrame]:
+        """Several stored tables at once (each read on its own, name checked)."""
+        return {name: self.read(name) for name in names}
+
     def read_or_empty(self, name: str) -> DataFrame:
         """The stored table, or an empty one of its schema when it is absent."""
         df = self._load(name) if name in self.schemas else None

@@ -40,3 +40,16 @@ def test_drilldown_grouping_ids(spark):
     assert by_city == {"North": 2, "South": 1}
     null_branch = [r for r in out if r.grouping_id == 11 and r.branch is None]
     assert len(null_branch) == 1 and null_branch[0].invoices == 1
+
+
+def test_drilldown_by_quarter(spark):
+    rows = [
+        ("IV1", "S1", "North", "Food", dt.date(2024, 1, 3), D(10), D(1)),
+        ("IV2", "S1", "North", "Food", dt.date(2024, 3, 30), D(5), D(2)),
+        ("IV3", "S1", "North", "Food", dt.date(2024, 4, 1), D(7), D(1)),
+    ]
+    df = spark.createDataFrame(rows, "invoice_id string, branch string, city string, product_line string, sale_date date, total decimal(18,4), quantity decimal(18,4)")
+    out = R.sales_drilldown(df, grain="quarter")
+    assert "period_start" in out.columns
+    by_quarter = {r.period_start: r.invoices for r in out.filter("grouping_id = 14").collect()}
+    assert by_quarter == {dt.date(2024, 1, 1): 2, dt.date(2024, 4, 1): 1}
