@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from shelfcast.functions.numbers import null_if_missing
 from shelfcast.operators import cleaning as C
@@ -19,6 +20,18 @@ class CleanResult:
     rows: DataFrame  # cleaned invoice rows: the 17 stored columns (plus position, if asked)
     first_rows: DataFrame  # the first raw line of every id, before any value rule
     invalid_dates: DataFrame  # first lines whose date is missing or invalid, original text kept
+    observations: list = field(default_factory=list)
+
+    def counts(self) -> dict[str, int]:
+        """Lines read, first lines kept by deduplication and rows kept by the value rules.
+
+        Observed while the cleaned rows were computed (no extra job); empty
+        until an action has run over :attr:`rows`.
+        """
+        out: dict[str, int] = {}
+        for obs in self.observations:
+            out.update(obs.get)
+        return out
 
 
 def clean_sales(lines: DataFrame, within: Sequence[str] = (), keep_position: bool = False, check: bool = True) -> CleanResult:
@@ -38,11 +51,14 @@ def clean_sales(lines: DataFrame, within: Sequence[str] = (), keep_position: boo
     C.require_columns(lines, ["date"])
     if "invoice_id" in lines.columns:
         lines = lines.withColumn("invoice_id", null_if_missing("invoice_id"))
-    first = type_feed(C.keep_first(lines, within=within))
+    seen, deduplicated, kept = Observation(), Observation(), Observation()
+    lines = lines.observe(seen, F.count(F.lit(1)).alias("lines"))
+    first = type_feed(C.keep_first(lines, within=within)).observe(deduplicated, F.count(F.lit(1)).alias("first_lines"))
     invalid = C.invalid_date_rows(first)
     extra = [c for c in ("drop_id", "line_no", "arrived_at") if keep_position and c in lines.columns]
     cleaned = C.validate_first_rows(first).select(*extra, *[c for c in PRODUCTS_COLUMNS])
+    cleaned = cleaned.observe(kept, F.count(F.lit(1)).alias("kept"))
     if check:
         cleaned = freeze(cleaned)
         C.require_rows(cleaned, "cleaned invoice set")
-    return CleanResult(cleaned, first, invalid)
+    return CleanResult(cleaned, first, invalid, [seen, deduplicated, kept])
