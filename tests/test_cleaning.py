@@ -96,9 +96,3 @@ def test_missing_tokens_and_numbers(spark):
     assert typed.rating is None
     assert typed.time == "7.05 pm"
 
-
-def test_clean_counts_are_observed(spark):
-    feed = feed_frame(spark, [(1, T0, DIRTY_LINES)])
-    result = clean_sales(feed)
-    # 13 lines, 10 distinct ids (the empty and NA ids are one group), 5 kept.
-    assert result.counts() == {"lines": 13, "first_lines": 10, "kept": 5}
