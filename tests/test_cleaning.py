@@ -96,3 +96,32 @@ def test_missing_tokens_and_numbers(spark):
     assert typed.rating is None
     assert typed.time == "7.05 pm"
 
+
+
+def test_dirty_feed_through_the_series(spark):
+    from shelfcast.operators import series as SR
+    from shelfcast.plans import forecast as FC
+    from shelfcast.plans.ingest import inventory_projection
+
+    rows = clean_sales(feed_frame(spark, [(1, T0, DIRTY_LINES)])).rows
+    inventory = inventory_projection(rows)
+    daily = SR.daily_product_quantity(inventory)
+    food = sorted((r.demand_date, r.quantity) for r in SR.densify_daily(daily).filter("product_name = 'Food'").collect())
+    assert [q for _, q in food] == [Decimal("3.0000"), None, None, Decimal("4.0000")]
+    skipped = {r.product_name: r.dense_days for r in SR.min_length_series(daily).filter("NOT kept").collect()}
+    assert skipped == {"Home": 1, "Sports": 1}
+    forecast = FC.forecast_sales(sales_projection(rows))
+    assert forecast.status == "too_short" and forecast.points == 3 and forecast.rows.count() == 0
+
+
+def test_holt_winters_needs_two_seasons(spark):
+    from shelfcast.plans import forecast as FC
+    from shelfcast.schema import SALES_SCHEMA
+
+    start = dt.date(2024, 1, 1)
+    rows = [(f"IV{i}", start + dt.timedelta(days=i), None, Decimal(100 + i), None, None, None, None) for i in range(23)]
+    sales = spark.createDataFrame(rows, SALES_SCHEMA)
+    assert FC.holt_winters_forecast(sales).count() == 0
+    assert FC.holt_winters_fit(sales).count() == 0
+    more = spark.createDataFrame(rows + [("IV23", start + dt.timedelta(days=23), None, Decimal(123), None, None, None, None)], SALES_SCHEMA)
+    assert FC.holt_winters_forecast(more).count() == 12
