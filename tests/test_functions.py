@@ -56,3 +56,32 @@ def test_strict_date_fails_on_bad_text(spark):
     with pytest.raises(Exception):
         df.select(D.strict_date("t")).collect()
     assert df.select(D.coerce_date("t").alias("d")).collect()[1].d is None
+
+
+def test_iso_text_is_utc_in_any_session_zone(spark):
+    import datetime as dt2
+
+    instant = dt2.datetime(2024, 7, 1, 12, 30, 0, tzinfo=dt2.timezone.utc)
+    df = spark.createDataFrame([(instant,)], "ts timestamp")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert D.iso_temporals(df).first().ts == "2024-07-01T12:30:00", zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_store_lists_only_existing_tables(spark, scratch):
+    import pytest
+
+    from shelfcast.schema import SALES_SCHEMA
+    from shelfcast.sources.store import TableStore
+
+    store = TableStore(spark, scratch)
+    store.seed("sales_history", spark.createDataFrame([], SALES_SCHEMA))
+    assert store.table_names() == ["sales_history"]
+    assert set(store.read_all(["sales_history"])) == {"sales_history"}
+    for bad in ("products", "SALES_HISTORY", "sales_history; drop", ""):
+        with pytest.raises(ValueError):
+            store.read(bad)
