@@ -118,3 +118,21 @@ def test_tuned_fit_not_worse_than_grid(spark):
     assert tuned.sse <= grid_best.first().sse + 1e-9
     assert tuned.beta <= tuned.alpha + 1e-12 and tuned.gamma <= 1 - tuned.alpha + 1e-12
     assert tuned.sse == pytest.approx(hw_python(SEASONAL, tuned.alpha, tuned.beta, tuned.gamma)[0], rel=1e-6)
+
+
+def test_constant_demand_forecasts_itself(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from shelfcast.plans import forecast as FC
+    from shelfcast.schema import INVENTORY_SCHEMA
+
+    start = dt.date(2024, 1, 30)
+    rows = []
+    for k, level in enumerate([3, 7, 12]):
+        for day in range(5 + 10 * k):
+            rows.append((f"IV{k}-{day}", Decimal(level), start + dt.timedelta(days=day), f"P{k}", Decimal(level)))
+    out = {r.product_name: r for r in FC.forecast_inventory(spark.createDataFrame(rows, INVENTORY_SCHEMA)).collect()}
+    for k, level in enumerate([3, 7, 12]):
+        assert out[f"P{k}"].forecast_inventory == pytest.approx(level, abs=1e-6)
+    assert out["P0"].forecast_month == dt.date(2024, 3, 3)
