@@ -10,8 +10,12 @@ from shelfcast.functions.dates import month_start
 from shelfcast.operators import reports as R
 
 
-def test_approx_invoice_counts_error_bound(spark, data_root):
-    products = spark.read.parquet(os.path.join(data_root, "sf0.01", "products.parquet"))
+import pytest
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approx_invoice_counts_error_bound(spark, data_root, folder):
+    products = spark.read.parquet(os.path.join(data_root, folder, "products.parquet"))
     approx = R.approx_invoice_counts(products)
     exact = products.groupBy("branch", month_start("sale_date").alias("month_start")).agg(F.count_distinct("invoice_id").alias("exact"))
     joined = approx.join(exact, [approx.branch.eqNullSafe(exact.branch), approx.month_start.eqNullSafe(exact.month_start)], "full").collect()
