@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import byte_pairs, mixing, neighbours, personal_data, sharding, simhash
+from shelfcast.llm import byte_pairs, mixing, neighbours, personal_data, search, sharding, simhash, token_counts
 
 SHARDS = 8
 # Words in a shingle, and bits in which fingerprints of near duplicates differ at most.
@@ -62,3 +62,15 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, 5)
+
+
+def piece_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unigram token counts of every document."""
+    return token_counts.count_tokens(_documents(spark, tables_dir), token_counts.default_model_file())
+
+
+def more_like_this(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents most like every fiftieth one, by exact BM25 search."""
+    documents = _documents(spark, tables_dir)
+    asked = documents.filter("doc_id % 50 = 0").select(F.col("doc_id").alias("query"), "text")
+    return search.similar_documents(documents, asked, 10)
