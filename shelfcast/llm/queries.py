@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import byte_pairs, mixing, neighbours, personal_data, search, sharding, simhash, token_counts
+from shelfcast.llm import byte_pairs, mixing, neighbours, personal_data, search, sharding, simhash, token_counts, toxicity
 
 SHARDS = 8
 # Words in a shingle, and bits in which fingerprints of near duplicates differ at most.
@@ -74,3 +74,23 @@ def more_like_this(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _documents(spark, tables_dir)
     asked = documents.filter("doc_id % 50 = 0").select(F.col("doc_id").alias("query"), "text")
     return search.similar_documents(documents, asked, 10)
+
+
+def learning_rows(doc_id: Column) -> Column:
+    """Which documents' labels may be learned from; the others are held out for measuring."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 != 1
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str, documents: DataFrame) -> toxicity.ToxicityModel:
+    """A toxicity model of the documents whose labels are not held out."""
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic").filter(learning_rows(F.col("doc_id")))
+    return toxicity.train_on_labels(documents, labels)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, and whether its label was held out of learning."""
+    documents = _documents(spark, tables_dir)
+    scored = toxicity.score_documents(documents, toxicity_model(spark, tables_dir, documents), ["doc_id"])
+    held_out = F.coalesce(~learning_rows(F.col("doc_id")), F.lit(False))
+    toxic_words = F.size("spans").cast("long").alias("n_spans")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), toxic_words)
