@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Words whose ids a worker remembers; further ones are encoded each time.
-REMEMBERED = 600_000
+REMEMBERED = 400_000
 # Texts are encoded and handed on in batches of about this many characters.
 BATCH_CHARS = 4_000_000
 

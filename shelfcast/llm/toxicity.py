@@ -20,6 +20,7 @@ one, so repeated rows repeat.
 
 from __future__ import annotations
 
+import pickle
 import re
 import zlib
 from collections.abc import Iterator
@@ -40,7 +41,7 @@ SLOTS = 1 << 18
 # A word is labelled toxic if a form of it is this many times as frequent in toxic documents as chance has it, with so many more to prove it.
 LIFT, PROOF = 3.0, 1.5
 # Words whose weights a worker remembers, and characters that are tagged at a time.
-REMEMBERED, CHARS_AT_A_TIME = 500_000, 6_000_000
+REMEMBERED, CHARS_AT_A_TIME = 300_000, 6_000_000
 _SENTENCE_END = (".", "!", "?")
 _edges = re.compile(r"^[\W_]+|[\W_]+$")
 # Added to the weight of words that end a sentence.
@@ -89,7 +90,7 @@ def forward_backward(odds: np.ndarray, chains: Chains, moves: np.ndarray) -> tup
     ``odds`` are the words' own log-odds and ``moves`` the weights of going
     from tag i to tag j.
     """
-    go = np.exp(moves)
+    go = np.exp(moves).astype(odds.dtype)
     past, future = odds.copy(), np.zeros_like(odds)
     steps = list(chains.steps())
     for before, now in zip(steps, steps[1:], strict=False):
@@ -186,7 +187,7 @@ def train_field(sample: Sample, rows: np.ndarray, toxic: np.ndarray, rounds: int
     types = np.concatenate([*(sample.texts[row] for row in rows), np.empty(0, np.int32)])
     owner = np.repeat(np.arange(len(rows)), [len(sample.texts[row]) for row in rows])
     forms = sample.forms
-    labels = _label_words(types, forms, owner, toxic[rows]).astype(float)
+    labels = _label_words(types, forms, owner, toxic[rows]).astype(np.float32)
 
     ends = sample.ends[types]
     ends |= np.diff(owner, append=-1) != 0
@@ -199,11 +200,12 @@ def train_field(sample: Sample, rows: np.ndarray, toxic: np.ndarray, rounds: int
     slopes, (row, column) = np.full(SLOTS + 1, 1.0), np.nonzero(forms >= 0)
     held = forms[row, column]
     for _ in range(rounds):
-        odds = (bias + weights[forms].sum(axis=1))[types]
+        odds = (bias + weights[forms].sum(axis=1)).astype(np.float32)[types]
         past, future, chance = forward_backward(odds, chains, moves)
         p, q = past[joined], future[joined + 1]
-        both = np.stack([(1 - p) * (1 - q), (1 - p) * q, p * (1 - q), p * q]) * np.exp(moves).reshape(4, 1)
-        expected = (both / both.sum(axis=0)).sum(axis=1).reshape(2, 2)
+        both = np.stack([(1 - p) * (1 - q), (1 - p) * q, p * (1 - q), p * q]) * np.exp(moves).astype(np.float32).reshape(4, 1)
+        both /= both.sum(axis=0)
+        expected = both.sum(axis=1, dtype=float).reshape(2, 2)
         miss = np.bincount(types, labels - chance, minlength=len(forms))
         slope = np.bincount(held, miss[row], minlength=SLOTS + 1) - 0.05 * weights
         slopes += slope**2
@@ -243,7 +245,7 @@ def train_on_labels(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_
     """Fit a model on labelled documents, ``DOCUMENTS`` at most.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  Long texts are cut to
-    passages in proportion, so the sample that reaches the driver is bounded.
+    passages in proportion, so the sample is bounded.
     """
     known = labels.filter(F.col(toxic).isin(0, 1)).groupBy(F.col(doc_id).alias("id")).agg(F.max(toxic).alias("toxic"))
     words = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"\s+"), lambda word: word != "")
@@ -252,9 +254,17 @@ def train_on_labels(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_
     cut = F.when(F.size("words") <= WORDS, F.col("words")).otherwise(F.flatten(passages))
     chosen = known.orderBy(F.xxhash64("id"), "id").limit(DOCUMENTS)
     rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
-    rows = rows.select("id", "toxic", words.alias("words")).select("id", "toxic", F.array_join(cut, " ").alias("text"))
-    found = sorted(rows.collect(), key=lambda row: (zlib.crc32(str(row["id"]).encode()), row["text"]))
-    return train([row["text"] for row in found], np.array([row["toxic"] for row in found], dtype=int))
+    rows = rows.select("id", "toxic", words.alias("words"))
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [(row["id"], row["text"], row["toxic"]) for batch in batches for row in batch.to_pylist()]
+        found.sort(key=lambda row: (zlib.crc32(str(row[0]).encode()), row[1]))
+        model = train([text for _, text, _ in found], np.array([toxic for _, _, toxic in found], dtype=int))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], ["model"])
+
+    # The sample is bounded, so one task can hold it; an executor has more room for it than the driver.
+    fitted = rows.select("id", "toxic", F.array_join(cut, " ").alias("text")).repartition(1).mapInArrow(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else train([], np.array([], dtype=int))
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel, keys: list[str], text: str = "text", spans: bool = True) -> DataFrame:
