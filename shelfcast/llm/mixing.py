@@ -75,7 +75,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
 
 def _share_of_copies(tilt: Column, size: Column, mean: Column, most_copies: float) -> Column:
     """The rate of a document as a share of ``most_copies``."""
-    tilted = math.log(most_copies - 1) - tilt * size / (size + mean)
+    tilted = math.log(most_copies - 1) - tilt * size / F.greatest(size + mean, F.lit(1.0))
     return 1 / (1 + F.exp(tilted))
 
 
@@ -90,7 +90,7 @@ def solve_tilts(sizes: DataFrame, targets: DataFrame, most_copies: float) -> Dat
     state = freeze(targets.join(means, same).drop("of").withColumns(start))
     share = _share_of_copies(F.col("tilt"), F.col("size"), F.col("mean"), most_copies)
     words = F.col("n") * F.col("size") * most_copies
-    slope = words * F.col("share") * (1 - F.col("share")) * F.col("size") / (F.col("size") + F.col("mean"))
+    slope = words * F.col("share") * (1 - F.col("share")) * F.col("size") / F.greatest(F.col("size") + F.col("mean"), F.lit(1.0))
     for _ in range(STEPS):
         tilted = sizes.join(state.select(F.col("source").alias("of"), "tilt", "mean"), same).withColumn("share", share)
         sums = tilted.groupBy("of").agg(F.sum(words * F.col("share")).alias("words"), F.sum(slope).alias("slope"))

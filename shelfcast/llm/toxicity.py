@@ -2,7 +2,7 @@
 
 Labels say which documents are toxic, not which words.  Words of toxic
 documents are labelled first: those whose beginnings or whole forms turn up in
-toxic documents clearly more often than chance has it.  The random field
+toxic documents clearly more often than in others.  The random field
 learns from these labelled words, with weights for word forms, word beginnings
 and the step from one word to the next; a chain ends with its sentence.  The
 forward-backward algorithm gives each word's probability of being toxic.
@@ -38,8 +38,8 @@ DOCUMENTS, WORDS = 6000, 600
 PARTS = 3
 PREFIXES = (2, 3, 4, 5, 6, 7)
 SLOTS = 1 << 18
-# A word is labelled toxic if a form of it is this many times as frequent in toxic documents as chance has it, with so many more to prove it.
-LIFT, PROOF = 3.0, 1.5
+# A word is labelled toxic if a form of it is LIFT times as frequent in toxic documents as in clean ones, with PROOF more to show it.
+LIFT, PROOF = 4.0, 3.0
 # Words whose weights a worker remembers, and characters that are tagged at a time.
 REMEMBERED, CHARS_AT_A_TIME = 300_000, 6_000_000
 _SENTENCE_END = (".", "!", "?")
@@ -176,8 +176,7 @@ def _label_words(types: np.ndarray, forms: np.ndarray, owner: np.ndarray, toxic:
         pairs, times = np.unique(owner[slots >= 0] * np.int64(SLOTS) + slots[slots >= 0], return_counts=True)
         for side in (0, 1):
             seen[side] += np.bincount(pairs % SLOTS, np.minimum(times, 3) * (toxic[pairs // SLOTS] == side), minlength=SLOTS)
-    share = seen[1].sum() / max(seen.sum(), 1)
-    lift = seen[1] / (seen.sum(axis=0) * share + PROOF)
+    lift = seen[1] / (seen[0] * seen[1].sum() / max(seen[0].sum(), 1) + PROOF)
     marked = np.append(lift > LIFT, False)
     return marked[forms].any(axis=1)[types] & (toxic[owner] == 1)
 
