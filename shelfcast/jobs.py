@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions import dates as D
+from shelfcast.functions.numbers import null_if_missing
 from shelfcast.operators import cleaning as C
 from shelfcast.operators import reports as R
 from shelfcast.operators import series as S
@@ -139,7 +140,9 @@ def quarantine_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_invoice_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice ids sent on more than one line, with their number of versions."""
-    return C.duplicate_invoice_report(typed_feed(spark, tables_dir), FEED_COLUMNS)
+    # Versions are compared as text, so 10 and 10.0 are two of them.
+    feed = raw_feed(spark, tables_dir).withColumns({name: null_if_missing(name) for name in FEED_COLUMNS})
+    return C.duplicate_invoice_report(feed, FEED_COLUMNS)
 
 
 def iso_temporals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -283,11 +283,13 @@ def monthly_demand_forecast(inventory: DataFrame) -> DataFrame:
 
 def forecast_status(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """Whether each series can be forecast: ``ok``, ``too_short`` or ``has_gaps``."""
-    chain = revenue_series(sales).select(
+    # A global aggregate has its one row even when no sales remain.
+    observed = revenue_series(sales).agg(F.coalesce(F.max(F.size("y")), F.lit(0)).cast("bigint").alias("points"))
+    chain = observed.select(
         F.lit("sales").alias("kind"),
         F.lit(None).cast("string").alias("product_name"),
-        F.size("y").cast("bigint").alias("points"),
-        F.when(F.size("y") < S.MIN_SEASONAL_POINTS, "too_short").otherwise("ok").alias("status"),
+        "points",
+        F.when(F.col("points") < S.MIN_SEASONAL_POINTS, "too_short").otherwise("ok").alias("status"),
     )
     daily = S.daily_product_quantity(inventory)
     per_product = daily.groupBy("product_name").agg(

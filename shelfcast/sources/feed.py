@@ -9,12 +9,17 @@ position: ``drop_id`` (the file), ``line_no`` (data line within the file, from
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.readwriter import DataStreamReader
 
 from shelfcast.functions.numbers import null_if_missing, parse_decimal, parse_double
-from shelfcast.schema import FEED_DECIMAL_COLUMNS, FEED_DOUBLE_COLUMNS, POSITION_COLUMNS
+from shelfcast.schema import FEED_COLUMNS, FEED_DECIMAL_COLUMNS, FEED_DOUBLE_COLUMNS, POSITION_COLUMNS
+
+# Fields of a CSV line that are read at most.
+MOST_CSV_COLUMNS = 64
 
 
 def snake_header(name: str) -> str:
@@ -48,34 +53,42 @@ def type_feed(raw: DataFrame) -> DataFrame:
 def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read landed CSV files as raw feed text, one row per data line.
 
-    Headers are bound by name (in lower snake case).  ``drop_id`` is a stable
-    hash of the file path, ``arrived_at`` the file's modification time and
-    ``line_no`` the line's position within its file.  Fields stay text; pass
-    the result to :func:`type_feed`.
+    Every file is bound by its own header, so files may differ in the order of
+    their columns; the first file's header says which columns there are.
+    ``drop_id`` is a stable hash of the file path, ``arrived_at`` the file's
+    modification time and ``line_no`` the line's position within its file.
+    Fields stay text; pass the result to :func:`type_feed`.
     """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    renamed = raw.toDF(*[snake_header(c) for c in raw.columns])
-    positioned = renamed.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_seq"),
-    )
-    # Lines of one file are numbered in read order; a file is read by the
-    # tasks of its own splits, so this window never spans files.
-    per_file = Window.partitionBy("_file").orderBy("_block", "_seq")
-    feed_cols = [c for c in renamed.columns if c not in POSITION_COLUMNS]
-    return positioned.select(
-        F.xxhash64("_file").alias("drop_id"),
-        F.row_number().over(per_file).cast("int").alias("line_no"),
-        "arrived_at",
-        *feed_cols,
-    )
+    titles = spark.read.option("header", True).option("escape", '"').csv(path).columns
+    return bind_headers(csv_lines(spark.read, path), [snake_header(title) for title in titles])
+
+
+def csv_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """All lines of CSV files, headers among them: their fields, and the file they are from."""
+    fields = [f"_{i}" for i in range(MOST_CSV_COLUMNS)]
+    reader = reader.schema(", ".join(f"{name} string" for name in fields)).option("escape", '"').option("multiLine", True)
+    origin = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_modification_time").alias("_landed")]
+    return reader.csv(path).select(F.array(*fields).alias("_fields"), *origin)
+
+
+def bind_headers(lines: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
+    """Position and feed columns from ``csv_lines``, each file by its own header.
+
+    A file is read by one task, so its lines keep their order.  Positions that
+    a file states itself are taken from there.
+    """
+    in_order = Window.partitionBy("_file").orderBy("_seq")
+    numbered = lines.withColumn("_seq", F.monotonically_increasing_id())
+    numbered = numbered.withColumns({"_titles": F.first("_fields").over(in_order), "_line": F.row_number().over(in_order) - 1})
+    names = F.transform("_titles", lambda title: F.lower(F.regexp_replace(F.regexp_replace(F.replace(title, F.lit("%"), F.lit(" percent")), "[^0-9A-Za-z]+", "_"), "^_|_$", "")))
+    named = numbered.filter("_line > 0").withColumn("_names", names)
+
+    def field(name: str) -> Column:
+        return F.try_element_at("_fields", F.nullif(F.array_position("_names", name), F.lit(0)).cast("int"))
+
+    position = {
+        "drop_id": F.coalesce(field("drop_id").cast("long"), F.xxhash64("_file")),
+        "line_no": F.coalesce(field("line_no").cast("int"), F.col("_line")),
+        "arrived_at": F.coalesce(field("arrived_at").cast("timestamp"), F.col("_landed")),
+    }
+    return named.select(*(value.alias(name) for name, value in position.items()), *(field(name).alias(name) for name in columns if name not in POSITION_COLUMNS))

@@ -8,12 +8,12 @@ is read, so a name can never change what is read.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.schema import TABLE_SCHEMAS
+from shelfcast.session import path_exists
 
 
 class TableStore:
@@ -26,10 +26,10 @@ class TableStore:
         return f"{self.root}/{name}.parquet"
 
     def _load(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path(name))
-        except AnalysisException:
-            return None
+        # Only a missing path is an absent table; any other fault is raised, as
+        # taking it for an empty history would load every row again.
+        path = self.path(name)
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
 
     def exists(self, name: str) -> bool:
         return name in self.schemas and self._load(name) is not None

@@ -125,3 +125,13 @@ def test_holt_winters_needs_two_seasons(spark):
     assert FC.holt_winters_fit(sales).count() == 0
     more = spark.createDataFrame(rows + [("IV23", start + dt.timedelta(days=23), None, Decimal(123), None, None, None, None)], SALES_SCHEMA)
     assert FC.holt_winters_forecast(more).count() == 12
+
+
+def test_files_are_bound_by_their_own_headers(spark, scratch):
+    # Made-up invoices in two files whose columns stand in different order.
+    for name, order in (("a.csv", ["Invoice ID", "Branch", "Tax 5%", "Rating"]), ("b.csv", ["Rating", "Tax 5%", "Invoice ID", "Branch"])):
+        row = {"Invoice ID": f"IV-{name}", "Branch": "S, 1", "Tax 5%": "1.5", "Rating": "8"}
+        with open(f"{scratch}/{name}", "w") as file:
+            file.write(",".join(order) + "\n" + ",".join(f'"{row[title]}"' for title in order) + "\n")
+    rows = read_feed_csv(spark, scratch).select("invoice_id", "branch", "tax_5_percent", "rating", "line_no").collect()
+    assert sorted(map(tuple, rows)) == [("IV-a.csv", "S, 1", "1.5", "8", 1), ("IV-b.csv", "S, 1", "1.5", "8", 1)]

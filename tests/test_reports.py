@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_start
 from shelfcast.operators import reports as R
+from shelfcast.plans.forecast import forecast_status
 
 
 import pytest
@@ -82,3 +83,9 @@ def test_restock_alert_on_demand_surge(spark):
     alerts = R.restock_alerts(inv, sal).collect()
     assert [(r.branch, r.product_name) for r in alerts] == [("S001", "Surge")]
     assert alerts[0].recent_daily == 6.0 and alerts[0].baseline_daily == 2.0
+
+
+def test_status_of_an_empty_sales_history(spark):
+    sales = spark.createDataFrame([], "sale_date date, total_sale decimal(18,4)")
+    demand = spark.createDataFrame([], "restock_date date, product_name string, stock_quantity decimal(18,4)")
+    assert [tuple(row) for row in forecast_status(sales, demand).collect()] == [("sales", None, 0, "too_short")]

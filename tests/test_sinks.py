@@ -1,11 +1,13 @@
 """CSV exports and the JDBC round trip on small hand-made tables."""
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
 
 from shelfcast.schema import SALES_SCHEMA
+from shelfcast.sources import export
 from shelfcast.sources.export import export_table, read_csv_text, write_csv
 from shelfcast.sources.jdbc import jdbc_roundtrip
 from shelfcast.sources.store import TableStore
@@ -76,3 +78,18 @@ def test_append_matches_columns_by_name(spark, scratch):
     assert sorted(r.city for r in back.collect()) == ["Nørhaven, East", "São Arvel"]
     store.append("inventory", spark.createDataFrame([("IV9", None, dt.date(2024, 1, 1), "Food", None)], "invoice_id string, stock_quantity decimal(18,4), restock_date date, product_name string, quantity decimal(18,4)"))
     assert store.read("inventory").count() == 1
+
+
+def test_doubles_have_no_exponent(spark):
+    values = [1e7, -1.25e7, 1e-4, -1.5e-5, 123456789.125, 1.2345678912e10, 0.5, None]
+    rows = spark.createDataFrame([(i, value) for i, value in enumerate(values)], "i int, x double")
+    text = [row["x"] for row in export._text_columns(rows).orderBy("i").collect()]
+    assert text == ["10000000.0", "-12500000.0", "0.0001", "-0.000015", "123456789.125", "12345678912.0", "0.5", None]
+
+
+def test_an_unreadable_table_is_not_an_absent_one(spark, scratch):
+    store = TableStore(spark, scratch)
+    assert store.read_or_empty("inventory").count() == 0
+    os.makedirs(f"{scratch}/inventory.parquet")
+    with pytest.raises(Exception):
+        store.read_or_empty("inventory").count()

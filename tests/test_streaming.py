@@ -178,3 +178,16 @@ def test_csv_landing_matches_parquet_landing(spark, scratch):
     qa = S.run_quarantine_stream(spark, parquet_landing, f"{scratch}/qa", f"{scratch}/ck-qa").collect()
     qb = S.run_quarantine_stream(spark, csv_landing, f"{scratch}/qb", f"{scratch}/ck-qb", fmt="csv").collect()
     assert sorted(map(tuple, qa), key=repr) == sorted(map(tuple, qb), key=repr)
+
+
+def test_half_written_plan_is_planned_again(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    landing = _land(spark, f"{scratch}/landing")
+    whole = _empty_store(spark, f"{scratch}/whole")
+    S.run_ingest_stream(spark, landing, whole, f"{scratch}/ckpt-a", f"{scratch}/log-a")
+    # What a stop during the plan's commit leaves: a few of its rows and no marker.
+    some = spark.read.parquet(f"{scratch}/log-a/batch=0").limit(2)
+    some.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/log-b/batch=0")
+    stopped = _empty_store(spark, f"{scratch}/stopped")
+    S.run_ingest_stream(spark, landing, stopped, f"{scratch}/ckpt-b", f"{scratch}/log-b")
+    assert _tables(whole) == _tables(stopped)
