@@ -269,6 +269,13 @@ BASE_TABLE_CONSISTENCY_SQL = (
     "AND a.invoice_id IN (SELECT invoice_id FROM s) AND a.invoice_id IN (SELECT invoice_id FROM i))"
 )
 
+BRANCH_PAYMENT_MIX_SQL = (
+    "WITH r AS (SELECT branch, CAST(date_trunc('month', sale_date) AS DATE) AS month_start, payment_method, "
+    "sum(total_sale) AS revenue FROM sales_history WHERE total_sale IS NOT NULL GROUP BY ALL) "
+    "SELECT branch, month_start, payment_method, CAST(revenue AS DECIMAL(28,4)) AS revenue, "
+    "CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY branch, month_start) AS DOUBLE), 0) AS share FROM r"
+)
+
 # Job name -> SQL of its expected result, for every job whose result SQL can state exactly.
 EXPECTED_SQL = {
     "csv_scan": CSV_SCAN_SQL,
@@ -311,4 +318,5 @@ EXPECTED_SQL = {
     "product_insights": PRODUCT_INSIGHTS_SQL,
     "stock_levels": STOCK_LEVELS_SQL,
     "base_table_consistency": BASE_TABLE_CONSISTENCY_SQL,
+    "branch_payment_mix": BRANCH_PAYMENT_MIX_SQL,
 }

@@ -273,6 +273,11 @@ def forecast_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FC.forecast_inventory(_inventory(spark, tables_dir))
 
 
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the sales forecast on the last 12 observed days."""
+    return FC.forecast_backtest(_sales(spark, tables_dir))
+
+
 def holt_winters_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Holt-Winters forecasts of daily revenue at weights 0.5, 0.1, 0.2."""
     return FC.holt_winters_forecast(_sales(spark, tables_dir))
@@ -357,6 +362,11 @@ def approx_invoice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.approx_invoice_counts(_products(spark, tables_dir))
 
 
+def branch_payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each payment method in the revenue of every branch and month."""
+    return R.branch_payment_mix(_sales(spark, tables_dir))
+
+
 def base_table_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice ids missing from some of the base tables."""
     return R.base_table_consistency(_products(spark, tables_dir), _sales(spark, tables_dir), _inventory(spark, tables_dir))

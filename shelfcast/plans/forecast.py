@@ -111,6 +111,30 @@ def holt_winters_fit(sales: DataFrame, grid=None) -> DataFrame:
     return fitted.select("alpha", "beta", "gamma", "sse", "n_points", "candidates")
 
 
+def forecast_backtest(sales: DataFrame, grid=None) -> DataFrame:
+    """How well the sales forecast meets the last 12 observed days.
+
+    Weights and forecasts come from the days before them alone.  One row per
+    held-out day with its error, and the mean error without sign on each; no
+    rows when fewer than 24 days remain to learn from.
+    """
+    days = M.HORIZON
+    series = S.ordered_series(_single(S.daily_sales(sales)), [ALL], "sale_date", "total_sales")
+    series = series.filter(F.size("points") >= S.MIN_SEASONAL_POINTS + days)
+    y = F.transform(F.slice("points", F.lit(1), F.size("points") - days), lambda p: p["quantity"].cast("double"))
+    series = freeze(series.select(ALL, y.alias("y"), F.slice("points", -days, days).alias("held_out")))
+    fitted = M.fit_holt_winters(series, [ALL], grid).select(ALL, "forecasts").join(series.select(ALL, "held_out"), ALL)
+
+    def compare(point, forecast):
+        actual, rounded = point["quantity"].cast("double"), F.round(forecast, 4)
+        return F.struct(point["demand_date"].alias("sale_date"), actual.alias("actual"), rounded.alias("forecast"), (rounded - actual).alias("error"))
+
+    compared = fitted.select(F.zip_with("held_out", "forecasts", compare).alias("days"))
+    total = F.aggregate("days", F.lit(0.0), lambda done, day: done + F.abs(day["error"]))
+    rows = compared.select(F.posexplode("days").alias("place", "day"), (total / days).alias("mean_abs_error"))
+    return rows.select((F.col("place") + 1).cast("int").alias("step"), "day.*", "mean_abs_error")
+
+
 def holt_winters_tuned_fit(sales: DataFrame) -> DataFrame:
     """Holt-Winters weights refined by continuous search from the grid's best, with 12 forecasts."""
     series = freeze(revenue_series(sales).filter(F.size("y") >= S.MIN_SEASONAL_POINTS))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.dates import month_start
 from shelfcast.operators import reports as R
-from shelfcast.plans.forecast import forecast_status
+from shelfcast.plans.forecast import forecast_backtest, forecast_status
 
 
 import pytest
@@ -89,3 +89,42 @@ def test_status_of_an_empty_sales_history(spark):
     sales = spark.createDataFrame([], "sale_date date, total_sale decimal(18,4)")
     demand = spark.createDataFrame([], "restock_date date, product_name string, stock_quantity decimal(18,4)")
     assert [tuple(row) for row in forecast_status(sales, demand).collect()] == [("sales", None, 0, "too_short")]
+
+
+def test_drilldown_counts_invoices_across_branches_and_months_once(spark):
+    # Made-up products: IV1 spans branches and months, the others do not; one row has no id.
+    rows = [
+        ("IV1", "S1", "North", "Food", dt.date(2024, 1, 3), D(10), D(1)),
+        ("IV1", "S2", "North", "Food", dt.date(2024, 2, 3), D(5), D(2)),
+        ("IV1", "S2", "South", "Home", dt.date(2024, 2, 4), D(1), D(2)),
+        ("IV2", "S2", "South", "Home", dt.date(2024, 2, 9), D(7), D(1)),
+        ("IV2", "S2", "South", "Home", dt.date(2024, 2, 9), D(7), D(1)),
+        (None, "S3", None, "Home", None, D(2), None),
+    ]
+    df = spark.createDataFrame(rows, "invoice_id string, branch string, city string, product_line string, sale_date date, total decimal(18,4), quantity decimal(18,4)")
+    dims = ["city", "branch", "product_line", "month_start"]
+    plain = df.withColumn("month_start", month_start("sale_date")).cube(*dims).agg(
+        F.grouping_id().alias("g"), F.sum("total").alias("revenue"), F.sum("quantity").alias("units"), F.count_distinct("invoice_id").alias("invoices")
+    )
+    expected = plain.select(F.col("g").cast("int"), *dims, "revenue", "units", "invoices").collect()
+    assert sorted(map(tuple, R.sales_drilldown(df).collect()), key=repr) == sorted(map(tuple, expected), key=repr)
+
+
+def test_backtest_ignores_the_held_out_days(spark):
+    # Made-up revenue: a pattern of 12 days on a rising line, so the forecast is nearly exact.
+    start = dt.date(2024, 1, 1)
+
+    def history(changed):
+        return spark.createDataFrame(
+            [(start + dt.timedelta(days=i), D(100 + i + 7 * (i % 12) + (changed if i >= 36 else 0))) for i in range(48)],
+            "sale_date date, total_sale decimal(18,4)",
+        )
+
+    rows = forecast_backtest(history(0)).orderBy("step").collect()
+    assert [(r.step, r.sale_date) for r in rows] == [(i + 1, start + dt.timedelta(days=36 + i)) for i in range(12)]
+    assert rows[0].mean_abs_error == pytest.approx(sum(abs(r.error) for r in rows) / 12)
+    assert rows[0].mean_abs_error < 5
+    moved = forecast_backtest(history(500)).orderBy("step").collect()
+    assert [r.forecast for r in moved] == [r.forecast for r in rows]
+    assert moved[0].error == pytest.approx(rows[0].error - 500)
+    assert forecast_backtest(history(0).filter(F.col("sale_date") < F.lit(start + dt.timedelta(days=35)))).count() == 0
