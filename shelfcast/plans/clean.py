@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,8 @@ from shelfcast.schema import PRODUCTS_COLUMNS
 from shelfcast.session import freeze
 from shelfcast.sources.feed import type_feed
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass
 class CleanResult:
@@ -30,7 +33,9 @@ def clean_sales(lines: DataFrame, within: Sequence[str] = (), keep_position: boo
     whose date is invalid; fill a missing id with ``Unknown``; keep rows whose
     unit price and quantity are at least zero.  Only the id is read before
     the deduplication; the other fields are typed after it, so repeats are
-    never parsed.  The cleaned rows are frozen in the checkpoint folder and
+    never parsed.  With ``check`` these first lines are written once to the
+    checkpoint folder, the cleaned rows and the invalid dates are both read from
+    there, a warning tells how many dates are invalid, and the cleaned rows
     must not be empty.
     """
     if check:
@@ -39,10 +44,12 @@ def clean_sales(lines: DataFrame, within: Sequence[str] = (), keep_position: boo
     if "invoice_id" in lines.columns:
         lines = lines.withColumn("invoice_id", null_if_missing("invoice_id"))
     first = type_feed(C.keep_first(lines, within=within))
+    first = freeze(first) if check else first
     invalid = C.invalid_date_rows(first)
     extra = [c for c in ("drop_id", "line_no", "arrived_at") if keep_position and c in lines.columns]
     cleaned = C.validate_first_rows(first).select(*extra, *[c for c in PRODUCTS_COLUMNS])
     if check:
-        cleaned = freeze(cleaned)
+        if count := invalid.count():
+            logger.warning("%d invoices left out: their date is missing or invalid", count)
         C.require_rows(cleaned, "cleaned invoice set")
     return CleanResult(cleaned, first, invalid)

@@ -66,47 +66,39 @@ def new_rows_anti_join(cleaned: DataFrame, sales: DataFrame) -> DataFrame:
     :func:`keys_for_ids`), deduplicated by a partial aggregate, so neither
     the whole history nor a pair stored many times reaches the join.
     """
-    ids, n_ids = _ids_of(cleaned)
-    keys = keys_for_ids(sales, PAIR, ids, n_ids).select(
+    keys = keys_for_ids(sales, PAIR, _ids_of(cleaned)).select(
         F.col("invoice_id").alias("_k_id"), F.col("sale_date").alias("_k_date")
     )
     cond = cleaned["invoice_id"].eqNullSafe(keys["_k_id"]) & cleaned["sale_date"].eqNullSafe(keys["_k_date"])
     return cleaned.join(keys, cond, "left_anti")
 
 
-# Feed id sets up to this many rows are broadcast to the scans of the stored
-# tables (a few hundred MB at most); larger ones are joined by shuffle.
-MAX_BROADCAST_IDS = 5_000_000
-
-
 def _is(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(False))
 
 
-def keys_for_ids(stored: DataFrame, cols: list[str], ids: DataFrame, n_ids: int) -> DataFrame:
-    """Distinct stored keys (``cols``) whose id is one of ``ids``; a null id matches a null id.
-
-    ``ids`` is broadcast when ``n_ids`` is within the bound, so the stored
-    table is scanned in place and only keys of the given ids move on.
-    """
+def keys_for_ids(stored: DataFrame, cols: list[str], ids: DataFrame) -> DataFrame:
+    """Distinct stored keys (``cols``) whose id is one of ``ids``; a null id matches a null id."""
     probe = ids.select(F.col(ID).alias("_probe_id"))
-    probe = F.broadcast(probe) if n_ids <= MAX_BROADCAST_IDS else probe
     keys = stored.select(*cols)
     return keys.join(probe, keys[ID].eqNullSafe(probe["_probe_id"]), "left_semi").distinct()
 
 
-def _ids_of(rows: DataFrame) -> tuple[DataFrame, int]:
-    """The distinct ids of ``rows`` (frozen rows, so recounting them is cheap) and their number."""
-    ids = rows.select(ID).distinct()
-    return ids, ids.count()
+def _ids_of(rows: DataFrame) -> DataFrame:
+    """The distinct ids of ``rows``, as a written table.
+
+    Its size in bytes is then known, so Spark sends it to the scans of the
+    stored tables if it is within ``spark.sql.autoBroadcastJoinThreshold`` and
+    joins by shuffle beyond.
+    """
+    return freeze(rows.select(ID).distinct())
 
 
-def stored_key_flags(products: DataFrame, sales: DataFrame, inventory: DataFrame, ids: DataFrame, n_ids: int) -> tuple[DataFrame, DataFrame]:
+def stored_key_flags(products: DataFrame, sales: DataFrame, inventory: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Which feed keys the stored tables already hold.
 
     The three tables' keys are stacked and kept only for ids in the feed (one
-    semi-join; the id set is broadcast when ``n_ids`` is within the bound, so
-    the history is scanned in place with no shuffle).  Returns per pair
+    semi-join).  Returns per pair
     ``(_s_pair, _p_pair)`` and per id ``(_s_id, _i_id)``, each a partial
     aggregate over feed-sized data.
     """
@@ -115,8 +107,7 @@ def stored_key_flags(products: DataFrame, sales: DataFrame, inventory: DataFrame
         .unionByName(products.select(ID, "sale_date", F.lit(0).alias("_s"), F.lit(1).alias("_p"), F.lit(0).alias("_i")))
         .unionByName(inventory.select(ID, F.lit(None).cast("date").alias("sale_date"), F.lit(0).alias("_s"), F.lit(0).alias("_p"), F.lit(1).alias("_i")))
     )
-    probe = F.broadcast(ids) if n_ids <= MAX_BROADCAST_IDS else ids
-    hits = keys.join(probe, ID, "left_semi")
+    hits = keys.join(ids, ID, "left_semi")
     # One aggregate over the matched keys, frozen (feed-sized) so that both
     # flag sets below read it and the history is scanned once.
     per_key = freeze(
@@ -139,8 +130,7 @@ def plan_ingest(cleaned: DataFrame, products: DataFrame, sales: DataFrame, inven
     """
     unit = F.struct("arrived_at", "drop_id") if by_file else F.lit(0)
     rows = cleaned.withColumn("_u", unit)
-    ids, n_ids = _ids_of(rows)
-    per_pair, per_id = stored_key_flags(products, sales, inventory, ids, n_ids)
+    per_pair, per_id = stored_key_flags(products, sales, inventory, _ids_of(rows))
     flagged = rows.join(per_pair, PAIR, "left").join(per_id, ID, "left")
     if not by_file:
         is_new = ~_is("_s_pair")
@@ -200,8 +190,7 @@ def apply_plan(plan: DataFrame, store: TableStore, guarded: bool = False) -> Loa
         if counts[flag] == 0:
             continue
         if guarded:
-            ids, n_ids = _ids_of(rows)
-            rows = rows.join(keys_for_ids(store.read_or_empty(table), key, ids, n_ids), key, "left_anti")
+            rows = rows.join(keys_for_ids(store.read_or_empty(table), key, _ids_of(rows)), key, "left_anti")
         store.append(table, rows)
     return LoadCounts(counts["to_products"], counts["to_inventory"], counts["to_sales"])
 
@@ -210,6 +199,7 @@ def apply_plan(plan: DataFrame, store: TableStore, guarded: bool = False) -> Loa
 class IngestResult:
     plan: DataFrame  # frozen: cleaned rows with is_new and the three append flags
     counts: LoadCounts
+    invalid_dates: DataFrame  # first lines of the feed that were left out for their date
 
     def delta(self) -> DataFrame:
         """One row per new cleaned row: id, date and where it was appended."""
@@ -221,35 +211,32 @@ def ingest_sales(lines: DataFrame, store: TableStore) -> IngestResult:
 
     Cleaning errors are raised before any table is written.
     """
-    cleaned = clean_sales(lines).rows
+    cleaned = clean_sales(lines)
     plan = freeze(
         plan_ingest(
-            cleaned,
+            cleaned.rows,
             store.read_or_empty("products"),
             store.read_or_empty("sales_history"),
             store.read_or_empty("inventory"),
         )
     )
-    return IngestResult(plan, apply_plan(plan, store))
+    return IngestResult(plan, apply_plan(plan, store), cleaned.invalid_dates)
 
 
 def insert_new_products(delta: DataFrame, products: DataFrame) -> DataFrame:
     """Delta rows whose (invoice_id, sale_date) pair is absent from ``products``."""
-    ids, n_ids = _ids_of(delta)
-    new = delta.join(keys_for_ids(products, PAIR, ids, n_ids), PAIR, "left_anti")
+    new = delta.join(keys_for_ids(products, PAIR, _ids_of(delta)), PAIR, "left_anti")
     return new.select(*PRODUCTS_COLUMNS)
 
 
 def insert_new_inventory(delta: DataFrame, inventory: DataFrame) -> DataFrame:
     """Delta rows, shaped as inventory rows, whose id is absent from ``inventory``."""
-    ids, n_ids = _ids_of(delta)
-    return inventory_projection(delta).join(keys_for_ids(inventory, [ID], ids, n_ids), ID, "left_anti")
+    return inventory_projection(delta).join(keys_for_ids(inventory, [ID], _ids_of(delta)), ID, "left_anti")
 
 
 def insert_new_sales(delta: DataFrame, sales: DataFrame) -> DataFrame:
     """Delta rows, shaped as sales rows, whose id is absent from ``sales``."""
-    ids, n_ids = _ids_of(delta)
-    return sales_projection(delta).join(keys_for_ids(sales, [ID], ids, n_ids), ID, "left_anti")
+    return sales_projection(delta).join(keys_for_ids(sales, [ID], _ids_of(delta)), ID, "left_anti")
 
 
 def append_new(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
