@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from feeds import DIRTY_LINES, feed_frame
 from shelfcast.operators.series import daily_sales
@@ -191,3 +192,27 @@ def test_half_written_plan_is_planned_again(spark, scratch):
     stopped = _empty_store(spark, f"{scratch}/stopped")
     S.run_ingest_stream(spark, landing, stopped, f"{scratch}/ckpt-b", f"{scratch}/log-b")
     assert _tables(whole) == _tables(stopped)
+
+
+def test_totals_include_rows_of_other_jobs(spark, scratch):
+    from shelfcast.operators.series import daily_product_quantity
+
+    os.makedirs(f"{scratch}/first")
+    os.makedirs(f"{scratch}/rest")
+    _land(spark, f"{scratch}/rest")
+    os.replace(f"{scratch}/rest/drop-1.parquet", f"{scratch}/first/drop-1.parquet")
+    store = _empty_store(spark, f"{scratch}/store")
+    # The first run keeps no totals; they are switched on for the second.
+    S.run_ingest_stream(spark, f"{scratch}/first", store, f"{scratch}/ckpt", f"{scratch}/log")
+    sale = store.read("sales_history").limit(1)
+
+    def run_with(name):
+        os.replace(f"{scratch}/rest/{name}.parquet", f"{scratch}/first/{name}.parquet")
+        totals = S.run_ingest_stream(spark, f"{scratch}/first", store, f"{scratch}/ckpt", f"{scratch}/log", totals_root=f"{scratch}/totals")
+        for kind, expected in (("revenue", daily_sales(store.read("sales_history"))), ("demand", daily_product_quantity(store.read("inventory")))):
+            assert sorted(map(tuple, totals.latest(spark, kind).collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+    run_with("drop-2")
+    # A made-up sale that another job loads between two runs of the stream.
+    store.append("sales_history", sale.withColumn("invoice_id", F.lit("IV-OTHER")))
+    run_with("drop-4")
