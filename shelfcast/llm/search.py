@@ -1,32 +1,35 @@
-"""Exact top-k search by BM25 over an inverted index in shards.
-
-Each task indexes the documents it reads as one or more shards: for every term
-the documents that have it, in order, with counts and lengths.  Document
-frequencies and the mean length are sums over all shards, so a document has
-the same score in whichever shard it lies.
-
-A search goes to the shards that have any of its terms.  There it prunes by
-block maxima: documents lie in blocks of ``BLOCK``, and the highest score of each
-term in each block bounds what a block can reach.  The most promising blocks are
-scored first; all others whose bound lies below the k-th best score found are
-skipped, and no document of the true top k is lost.  The shards' best are
-merged.
+"""Exact top-k search by BM25 for the documents most like whole texts.
+
+The index has a row for each document: its terms with their counts.  It stays
+where it is; the queries come to it in rounds of at most about ``QUERY_TERMS``
+terms, so neither grows with the other.  Document frequencies and the mean length
+are of all documents, so a document has the same score wherever it lies.
+
+Whole texts have hundreds of terms, most of them common.  The ``OFTEN`` most
+common terms of a round are columns of a matrix, and a matrix product adds up
+what they give; the others are added from lists of the documents that have them.
+Documents lie in blocks of ``BLOCK``.  The highest score of each common term in a
+block, with the best sum of the others there, bounds what the block can reach,
+and queries skip blocks whose bound lies below the k-th best score found.  The
+sums are in single precision with ``SLACK`` to spare, and all that could be among
+the best is scored again in double precision, so no document of the true top k
+is lost.
 
 Defined results: null and empty texts are documents without terms; queries
 without terms find nothing; equal scores are ordered by id; rows that repeat an
-id are documents of their own; rows without an id are indexed but not returned.
+id are documents of their own; rows without an id take no part.
 """
 
 from __future__ import annotations
 
 import re
-from array import array
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,10 +37,13 @@ from shelfcast.session import freeze
 
 K1, B = 1.2, 0.75
 BLOCK = 64
-# Postings after which a task begins a new shard, which bounds the memory of building and searching one.
-SHARD_POSTINGS = 2_000_000
-# Terms of queries that one task searches a shard for.
-QUERY_TERMS = 200_000
+# Documents and queries that are scored against each other at once, which bounds the memory of a task.
+DOCUMENTS, QUERIES = 4096, 256
+# Terms of queries in one round.
+QUERY_TERMS = 1_000_000
+OFTEN = 1024
+# More than single precision loses in a sum of OFTEN positive numbers, as a share of it.
+SLACK = 1e-3
 _words = re.compile(r"\w+").findall
 
 
@@ -47,134 +53,149 @@ def terms(text: str | None) -> Counter:
 
 
 def build_index(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``shard``, ``term`` and, in parallel arrays, the ``docs`` that have it, their ``counts`` and ``lengths``."""
+    """``doc_id``, ``length`` in words and, in parallel arrays, the ``terms`` in order and their ``counts``."""
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard = TaskContext.get().partitionId() << 20
-        numbers, columns = {}, [array("q") for _ in range(4)]
-        for batch in batches:
-            for doc, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = terms(value.as_py())
-                columns[0].extend([numbers.setdefault(term, len(numbers)) for term in found])
-                columns[1].extend([doc] * len(found))
-                columns[2].extend(found.values())
-                columns[3].extend([found.total()] * len(found))
-                if len(columns[0]) >= SHARD_POSTINGS:
-                    yield from packed(shard, numbers, columns)
-                    shard += 1
-                    numbers, columns = {}, [array("q") for _ in range(4)]
-        yield from packed(shard, numbers, columns)
-
-    def packed(shard: int, numbers: dict[str, int], columns: list[array]) -> Iterator[pa.RecordBatch]:
-        term, *rest = (np.frombuffer(column, dtype=np.int64) if column else np.empty(0, np.int64) for column in columns)
-        order = np.lexsort((rest[0], term))
-        ends = np.cumsum(np.bincount(term, minlength=len(numbers)))
-        offsets = np.concatenate([[0], ends]).astype(np.int32)
-        names = list(numbers)
-        for start in range(0, len(names), 50_000):
-            stop = min(start + 50_000, len(names))
-            own, bounds = order[offsets[start] : offsets[stop]], pa.array(offsets[start : stop + 1] - offsets[start])
-            lists = [pa.ListArray.from_arrays(bounds, pa.array(column[own])) for column in rest]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(stop - start, shard)), pa.array(names[start:stop]), *lists], ["shard", "term", "docs", "counts", "lengths"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
+                found = [terms(value.as_py()) for value in batch.column(1)]
+                names = [sorted(own) for own in found]
+                offsets = pa.array(np.cumsum([0, *map(len, names)]), pa.int32())
+                counts = [own[name] for own, ordered in zip(found, names, strict=True) for name in ordered]
+                lists = [pa.ListArray.from_arrays(offsets, flat) for flat in (pa.array(chain.from_iterable(names), pa.string()), pa.array(counts, pa.int32()))]
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([own.total() for own in found], pa.int64()), *lists], ["doc_id", "length", "terms", "counts"])
 
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).filter("doc_id is not null")
-    return rows.mapInArrow(index, "shard long, term string, docs array<long>, counts array<long>, lengths array<long>")
-
-
-class Shard:
-    """The postings of one shard, with the highest weight of each term in each block of documents."""
-
-    def __init__(self, postings: pa.Table, mean_length: float) -> None:
-        docs, counts, lengths = (np.asarray(postings.column(name).combine_chunks().flatten()) for name in ("docs", "counts", "lengths"))
-        self.docs, place = np.unique(docs, return_inverse=True)
-        weights = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / mean_length))
-        ends = np.cumsum(postings.column("docs").combine_chunks().value_lengths().to_numpy())
-        self.blocks = len(self.docs) // BLOCK + 1
-        self.terms = {}
-        for term, start, end in zip(postings.column("term").to_pylist(), [0, *ends.tolist()], ends.tolist(), strict=False):
-            at, weight = place[start:end], weights[start:end]
-            first = np.flatnonzero(np.diff(at // BLOCK, prepend=-1))
-            self.terms[term] = at, weight, at[first] // BLOCK, np.maximum.reduceat(weight, first)
-
-    def best(self, query: list[tuple[str, float]], most: int, but: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``most`` best documents but one, and their scores."""
-        found = [(idf, *self.terms[term]) for term, idf in sorted(query) if term in self.terms]
-        bounds = np.zeros(self.blocks)
-        for idf, _, _, blocks, maxima in found:
-            bounds[blocks] += idf * maxima
-        promising = np.argsort(-bounds, kind="stable")[: most + 1]
-        live = np.zeros(self.blocks, dtype=bool)
-        live[promising] = True
-        docs, scores = self._scored(found, live, but)
-        if len(scores) >= most:
-            least = np.partition(scores, -most)[-most]
-            live |= bounds >= least * (1 - 1e-9)
-        else:
-            live = bounds > 0
-        if live.sum() > len(promising) or len(scores) < most:
-            docs, scores = self._scored(found, live, but)
-        order = np.lexsort((docs, -scores))[:most]
-        return docs[order], scores[order]
-
-    def _scored(self, found: list, live: np.ndarray, but: int) -> tuple[np.ndarray, np.ndarray]:
-        at = np.concatenate([places[live[places // BLOCK]] for _, places, _, _, _ in found])
-        weight = np.concatenate([idf * weights[live[places // BLOCK]] for idf, places, weights, _, _ in found])
-        places, inverse = np.unique(at, return_inverse=True)
-        scores = np.bincount(inverse, weight)
-        other = self.docs[places] != but
-        return self.docs[places][other], scores[other]
-
-
-def distinctive_terms(queries: DataFrame, frequencies: DataFrame, documents: int, most: int) -> DataFrame:
-    """``query``, ``term`` and ``idf``: of each text the ``most`` terms with the highest count times idf.
-
-    ``queries`` has ``query`` and ``text``; the whole text is read.
-    """
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for query, value in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                found = terms(value.as_py())
-                yield pa.RecordBatch.from_arrays([pa.array([query] * len(found), pa.int64()), pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["query", "term", "count"])
-
-    rows = queries.select(F.col("query").cast("long").alias("query"), "text").mapInArrow(split, "query long, term string, count long")
-    idf = F.log1p((F.lit(documents) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    order = Window.partitionBy("query").orderBy(F.desc(F.col("count") * F.col("idf")), "term")
-    weighed = rows.join(frequencies, "term").withColumn("idf", idf).withColumn("place", F.row_number().over(order))
-    return weighed.filter(F.col("place") <= most).select("query", "term", "idf")
-
-
-def similar_documents(documents: DataFrame, queries: DataFrame, count: int, query_terms: int = 12, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    return rows.mapInArrow(index, "doc_id long, length long, terms array<string>, counts array<int>")
+
+
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size."""
+    return np.repeat(starts + sizes - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+
+
+class Queries:
+    """The queries of a round, their terms numbered from the most common one."""
+
+    def __init__(self, asked: pa.Table) -> None:
+        coded = pa.array(asked.column("term").to_numpy(), pa.string()).dictionary_encode()
+        codes, idf = coded.indices.to_numpy(), np.empty(len(coded.dictionary))
+        idf[codes] = asked.column("idf").to_numpy()
+        order = np.argsort(idf, kind="stable")
+        self.vocabulary, self.idf = coded.dictionary.take(pa.array(order)), idf[order]
+        self.often = min(OFTEN, len(order))
+        self.ids, query = np.unique(asked.column("query").to_numpy(), return_inverse=True)
+        self.numbers = np.argsort(order)[codes][np.argsort(query, kind="stable")]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(query, minlength=len(self.ids)))])
+
+
+class Documents:
+    """Some documents of the index, as far as their terms are asked for."""
+
+    def __init__(self, rows: pa.RecordBatch, queries: Queries, mean_length: float) -> None:
+        self.ids = rows.column("doc_id").to_numpy()
+        numbers = pc.index_in(rows.column("terms").flatten(), value_set=queries.vocabulary)
+        asked = numbers.is_valid().to_numpy(zero_copy_only=False)
+        self.numbers = numbers.drop_null().to_numpy()
+        place = np.repeat(np.arange(len(self.ids)), pc.list_value_length(rows.column("terms")).to_numpy())[asked]
+        counts, lengths = rows.column("counts").flatten().to_numpy()[asked], rows.column("length").to_numpy()[place]
+        self.scores = queries.idf[self.numbers] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / mean_length))
+        self.sizes = np.bincount(place, minlength=len(self.ids))
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+        common = self.numbers < queries.often
+        self.common = np.zeros((len(self.ids), queries.often), dtype=np.float32)
+        self.common[place[common], self.numbers[common]] = self.scores[common]
+        self.blocks = np.arange(0, len(self.ids), BLOCK)
+        self.maxima = np.maximum.reduceat(self.common, self.blocks, axis=0)
+        rare = np.flatnonzero(~common)
+        rare = rare[np.argsort(self.numbers[rare], kind="stable")]
+        self.rare_places, self.rare_scores = place[rare], self.scores[rare]
+        self.rare_ends = np.concatenate([[0], np.cumsum(np.bincount(self.numbers[rare], minlength=len(queries.idf)))])
+
+    def rough_scores(self, queries: Queries, first: int, last: int, least: np.ndarray) -> np.ndarray:
+        """A row of scores for each query from ``first`` to before ``last``; those that can't reach ``least`` may be too low."""
+        numbers = queries.numbers[queries.starts[first] : queries.starts[last]]
+        row = np.repeat(np.arange(last - first), np.diff(queries.starts[first : last + 1]))
+        common = numbers < queries.often
+        wanted = np.zeros((last - first, queries.often), dtype=np.float32)
+        wanted[row[common], numbers[common]] = 1
+        row, numbers = row[~common], numbers[~common]
+        sizes = self.rare_ends[numbers + 1] - self.rare_ends[numbers]
+        at = _runs(self.rare_ends[numbers], sizes)
+        cells = np.repeat(row * len(self.ids), sizes) + self.rare_places[at]
+        scores = np.bincount(cells, self.rare_scores[at], (last - first) * len(self.ids)).astype(np.float32).reshape(last - first, -1)
+        bounds = wanted @ self.maxima.T + np.maximum.reduceat(scores, self.blocks, axis=1)
+        for start, bound in zip(self.blocks.tolist(), bounds.T, strict=True):
+            live, block = np.flatnonzero(bound > least * (1 - SLACK)), slice(start, start + BLOCK)
+            if len(live) == len(wanted):
+                scores[:, block] += wanted @ self.common[block].T
+            elif len(live):
+                scores[live, block] += wanted[live] @ self.common[block].T
+        return scores
+
+    def exact_scores(self, places: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """Scores of the documents at ``places`` for the terms marked in ``asked``, each added up in the order of its terms."""
+        sizes = self.sizes[places]
+        at = _runs(self.starts[places], sizes)
+        return np.bincount(np.repeat(np.arange(len(places)), sizes), self.scores[at] * asked[self.numbers[at]], len(places))
+
+
+def best_documents(batches: Iterator[pa.RecordBatch], queries: Queries, most: int, mean_length: float) -> Iterator[pa.RecordBatch]:
+    """The ``most`` best documents of each query among those of the index rows, but for the query's own."""
+    best = [(np.empty(0, np.int64), np.empty(0))] * len(queries.ids)
+    least, asked = np.zeros(len(queries.ids)), np.zeros(len(queries.idf), dtype=bool)
+    for rows in (batch.slice(start, DOCUMENTS) for batch in batches for start in range(0, batch.num_rows, DOCUMENTS)):
+        documents = Documents(rows, queries, mean_length)
+        for first in range(0, len(queries.ids), QUERIES):
+            last = min(first + QUERIES, len(queries.ids))
+            scores = documents.rough_scores(queries, first, last, least[first:last])
+            scores[queries.ids[first:last, None] == documents.ids] = 0
+            bar = least[first:last]
+            if rows.num_rows > most:
+                bar = np.maximum(bar, np.partition(scores, -most, axis=1)[:, -most])
+            row, places = np.nonzero(scores > (bar * (1 - SLACK))[:, None])
+            ends = np.searchsorted(row, np.arange(last - first + 1))
+            for own in np.unique(row).tolist():
+                query, found = first + own, places[ends[own] : ends[own + 1]]
+                numbers = queries.numbers[queries.starts[query] : queries.starts[query + 1]]
+                asked[numbers] = True
+                docs = np.concatenate([best[query][0], documents.ids[found]])
+                exact = np.concatenate([best[query][1], documents.exact_scores(found, asked)])
+                asked[numbers] = False
+                order = np.lexsort((docs, -exact))[:most]
+                best[query] = docs[order], exact[order]
+                if len(order) == most:
+                    least[query] = exact[order[-1]]
+    ids = np.repeat(queries.ids, [len(docs) for docs, _ in best])
+    yield pa.RecordBatch.from_arrays([pa.array(ids), *(pa.array(np.concatenate(side)) for side in zip(*best, strict=True))], ["query_id", "doc_id", "score"])
+
+
+def similar_documents(documents: DataFrame, queries: DataFrame, count: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """``query_id``, ``rank``, ``doc_id`` and ``score``: the documents most like each query text.
 
-    ``queries`` has ``query`` (an id) and ``text``.  A query is made of the most
-    distinctive terms of its whole text, and a document of the query's own id
-    is not among its results.  The top ``count`` by BM25 are exact.
+    ``queries`` has ``query`` (an id) and ``text``.  All terms of the whole text
+    are searched for, each once, and a document of the query's own id is not
+    among its results.  The top ``count`` by BM25 are exact.
     """
+    spark = documents.sparkSession
     index = freeze(build_index(documents, doc_id, text))
-    everything = documents.filter(F.col(doc_id).isNotNull()).count()
-    words = index.agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n))).first()[0] or 0
-    mean_length = max(words / max(everything, 1), 1.0)
-    frequencies = index.groupBy("term").agg(F.sum(F.size("docs")).alias("df"))
-    wanted = freeze(distinctive_terms(queries, frequencies, everything, query_terms))
-    parts = wanted.count() // QUERY_TERMS + 1
-
-    postings = index.join(wanted.select("term").distinct(), "term", "left_semi")
-    where = index.select(F.col("term").alias("of"), F.col("shard").alias("shard_of"))
-    routed = wanted.join(where, F.col("term") == F.col("of")).withColumn("part_of", F.pmod(F.xxhash64("query"), F.lit(parts)))
-    everywhere = postings.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))))
-
-    def search(postings: pa.Table, asked: pa.Table) -> pa.Table:
-        kind = pa.schema([("query_id", pa.int64()), ("doc_id", pa.int64()), ("score", pa.float64())])
-        if not postings.num_rows or not asked.num_rows:
-            return kind.empty_table()
-        shard, by_query = Shard(postings, mean_length), {}
-        for query, term, idf in zip(*(asked.column(name).to_pylist() for name in ("query", "term", "idf")), strict=True):
-            by_query.setdefault(query, []).append((term, idf))
-        found = [(query, *shard.best(own, count, query)) for query, own in by_query.items()]
-        ids = np.repeat([query for query, _, _ in found], [len(docs) for _, docs, _ in found])
-        return pa.table([pa.array(ids, pa.int64()), pa.array(np.concatenate([docs for _, docs, _ in found])), pa.array(np.concatenate([scores for _, _, scores in found]))], schema=kind)
-
-    found = everywhere.groupBy("shard", "part").cogroup(routed.groupBy("shard_of", "part_of")).applyInArrow(search, "query_id long, doc_id long, score double")
+    everything, words = index.agg(F.count("*"), F.sum("length")).first()
+    mean_length = max((words or 0) / max(everything, 1), 1.0)
+    frequencies = index.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("df"))
+    asked = build_index(queries, "query").select(F.col("doc_id").alias("query"), F.explode("terms").alias("term")).distinct()
+    idf = F.log1p((F.lit(everything) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    wanted = freeze(asked.join(frequencies, "term").select("query", "term", idf.alias("idf")))
+
+    rounds = wanted.count() // QUERY_TERMS + 1
+    results = spark.createDataFrame([], "query_id long, doc_id long, score double")
+    for number in range(rounds):
+        own = wanted.filter(F.pmod(F.xxhash64("query"), F.lit(rounds)) == number).toArrow()
+        if own.num_rows:
+            shared = spark.sparkContext.broadcast(Queries(own))
+            found = index.mapInArrow(lambda batches, shared=shared: best_documents(batches, shared.value, count, mean_length), results.schema)
+            results = results.union(freeze(found))
+            shared.unpersist()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
-    return found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count).select("query_id", "rank", "doc_id", "score")
+    return results.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= count).select("query_id", "rank", "doc_id", "score")
