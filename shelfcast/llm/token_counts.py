@@ -5,8 +5,8 @@ dynamic programming carries the best score and its number of pieces from each
 position to the next.  Where two ways score the same, the one whose last piece
 is longer stays, which is the tokenizer's own rule.
 
-Words are cut before each run of white space, as no piece but one of white
-space alone goes across such a place; the counts of frequent words are remembered.
+Words are cut before each run of spaces, as no piece has a space after another
+character; the counts of frequent words are remembered.
 
 Defined results: null and empty texts have no tokens; characters outside the
 vocabulary count one piece for each of their UTF-8 bytes, as the tokenizer
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -28,22 +29,24 @@ REMEMBERED = 1_000_000
 # What the tokenizer takes off the lowest score for a character outside the vocabulary.
 UNKNOWN_PENALTY = 10.0
 SPACE = "▁"
+# Runs of spaces with the word after them, without the first space.
+_spaced_words = re.compile(" ( *[^ ]+| *)").findall
 
 
 def read_pieces(model_file: str) -> dict[str, float]:
     """Pieces and scores of a SentencePiece model, without its control and byte pieces.
 
     Pieces of spaces alone have a placeholder for a score, far below what single
-    precision can tell apart.  The single space gets the next score below all
-    others, and those of several spaces are left out.
+    precision can tell apart.  They all get the next score below all others, so
+    a run of spaces is cut into as few pieces as possible.
     """
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     ids = (i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_byte(i) or model.is_unknown(i) or model.is_unused(i)))
     pieces = {model.id_to_piece(i): model.get_score(i) for i in ids}
-    visible = {piece: score for piece, score in pieces.items() if piece.strip(SPACE)}
-    return visible | {SPACE: min(visible.values()) - 1}
+    least = min(score for piece, score in pieces.items() if piece.strip(SPACE))
+    return {SPACE: least - 1} | {piece: score if piece.strip(SPACE) else least - 1 for piece, score in pieces.items()}
 
 
 class PieceCounter:
@@ -82,11 +85,12 @@ class PieceCounter:
     def count(self, text: str) -> int:
         if not text:
             return 0
-        words, known = text.split(" "), self._known
+        text, known = text.replace(SPACE, " "), self._known
+        words = _spaced_words(" " + text) if text[0] == " " or "  " in text else text.split(" ")
         try:
             return sum(map(known.__getitem__, words))
         except KeyError:
-            fresh = {word: self.count_word(SPACE + word) for word in set(words) if word not in known}
+            fresh = {word: self.count_word(SPACE + word.replace(" ", SPACE)) for word in set(words) if word not in known}
         if len(known) < REMEMBERED:
             known.update(fresh)
         return sum(known[word] if word in known else fresh[word] for word in words)
