@@ -11,6 +11,9 @@ With ``hashes=1`` a table of ``d`` dimensions has ``2 d`` cells, which suits up
 some million vectors; add a hash, and more tables and probes, when cells grow.
 Cells of more than ``BLOCK`` vectors or queries are dealt out in blocks.
 
+Queries that meet fewer vectors than asked for, as in small tables, look again
+into the wider cells of one hash less, and at last at all vectors.
+
 Equal vectors are searched for once, as one class known by its smallest ids,
 so many copies of a vector are neither a crowded cell nor a burden.
 
@@ -107,23 +110,8 @@ def _nearest_in_cell(most: int, items: pa.Table, queries: pa.Table) -> pa.Table:
     return pa.table([pa.array(query), members, pa.array(np.take_along_axis(scores, order, 1).ravel())], schema=kind)
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int, vec_id: str = "vec_id", vector: str = "embedding", tables: int = 10, probes: int = 8, hashes: int = 1) -> DataFrame:
-    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``: the ``count`` nearest found of each query.
-
-    ``score`` is the cosine in double precision; ties go to the smaller id.
-    Every row is a candidate for every query but itself.
-    """
-    sound = F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("vector", lambda x: x != 0)
-    rows = vectors.select(F.col(vec_id).alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
-    rows = rows.filter(sound & F.col("id").isNotNull())
-
-    # A class needs one member more than asked for, as a query isn't its own neighbour.
-    first = Window.partitionBy("vector").orderBy("id")
-    few = rows.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= count + 1)
-    classes = few.groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("members")).withColumn("class", F.col("members")[0])
-    classes = freeze(classes.select("class", "members", "vector"))
-    asking = rows.filter("asks").groupBy("vector").agg(F.lit(True).alias("asks")).join(classes, "vector")
-
+def _nearest_classes(classes: DataFrame, asking: DataFrame, most: int, tables: int, probes: int, hashes: int) -> DataFrame:
+    """``query``, ``members`` and ``score``: the ``most`` nearest classes that each asking class meets in its cells."""
     items = _in_cells(classes, tables, hashes, 1)
     asked = _in_cells(asking.select("class", "vector"), tables, hashes, probes)
     cell = ["length", "table", "cell"]
@@ -138,12 +126,40 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int, vec_id:
 
     task = [*cell, "item_blocks", "query_blocks"]
     grouped = dealt(items, "item_blocks", "query_blocks").groupBy(*task).cogroup(dealt(asked, "query_blocks", "item_blocks").groupBy(*task))
-    found = grouped.applyInArrow(functools.partial(_nearest_in_cell, count + 1), "query long, members array<long>, score double")
+    found = grouped.applyInArrow(functools.partial(_nearest_in_cell, most), "query long, members array<long>, score double")
 
     # A pair met in several tables counts once.
     pairs = found.groupBy("query", F.col("members")[0].alias("class")).agg(F.max("score").alias("score"), F.first("members").alias("members"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "class")
-    best_classes = pairs.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= count + 1).select("query", "members", "score")
+    return pairs.withColumn("place", F.row_number().over(best)).filter(F.col("place") <= most).select("query", "members", "score")
+
+
+def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int, vec_id: str = "vec_id", vector: str = "embedding", tables: int = 10, probes: int = 8, hashes: int = 1) -> DataFrame:
+    """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``: the ``count`` nearest found of each query.
+
+    ``score`` is the cosine in double precision; ties go to the smaller id.
+    Every row is a candidate for every query but itself.
+    """
+    sound = F.col("vector").isNotNull() & ~F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))) & F.exists("vector", lambda x: x != 0)
+    rows = vectors.select(F.col(vec_id).alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))
+    rows = rows.filter(sound & F.col("id").isNotNull())
+
+    # A class needs one member more than asked for, as a query isn't its own neighbour.
+    first = Window.partitionBy("vector").orderBy("id")
+    few = rows.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= count + 1)
+    classes = few.groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("members")).withColumn("class", F.col("members")[0])
+    classes = freeze(classes.select("class", "members", "vector"))
+    asking = rows.filter("asks").groupBy("vector").agg(F.lit(True).alias("asks")).join(classes, "vector")
+
+    best_classes = freeze(_nearest_classes(classes, asking, count + 1, tables, probes, hashes))
+    for fewer in reversed(range(hashes)):
+        served = best_classes.groupBy("query").agg(F.sum(F.size("members")).alias("met")).filter(F.col("met") > count)
+        asking = freeze(asking.join(served, F.col("class") == F.col("query"), "left_anti"))
+        if asking.isEmpty():
+            break
+        # Without hashes there is one cell, the same in every table.
+        wider = freeze(_nearest_classes(classes, asking, count + 1, tables if fewer else 1, probes, fewer))
+        best_classes = best_classes.join(served.select("query"), "query", "left_semi").select(*wider.columns).union(wider)
     askers = rows.filter("asks").join(classes.select("vector", "class"), "vector").select(F.col("id").alias("query_id"), F.col("class").alias("query"))
     each = askers.join(best_classes, "query").select("query_id", "score", F.explode("members").alias("vec_id")).filter("vec_id <> query_id")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
