@@ -18,7 +18,7 @@ from pyspark.sql.streaming.readwriter import DataStreamReader
 from shelfcast.functions.numbers import null_if_missing, parse_decimal, parse_double
 from shelfcast.schema import FEED_COLUMNS, FEED_DECIMAL_COLUMNS, FEED_DOUBLE_COLUMNS, POSITION_COLUMNS
 
-# Fields of a CSV line that are read at most.
+# Fields that a CSV file may have at most; one more is read, to notice headers that are longer.
 MOST_CSV_COLUMNS = 64
 
 
@@ -65,7 +65,7 @@ def read_feed_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def csv_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """All lines of CSV files, headers among them: their fields, and the file they are from."""
-    fields = [f"_{i}" for i in range(MOST_CSV_COLUMNS)]
+    fields = [f"_{i}" for i in range(MOST_CSV_COLUMNS + 1)]
     reader = reader.schema(", ".join(f"{name} string" for name in fields)).option("escape", '"').option("multiLine", True)
     origin = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_modification_time").alias("_landed")]
     return reader.csv(path).select(F.array(*fields).alias("_fields"), *origin)
@@ -75,12 +75,15 @@ def bind_headers(lines: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> Dat
     """Position and feed columns from ``csv_lines``, each file by its own header.
 
     A file is read by one task, so its lines keep their order.  Positions that
-    a file states itself are taken from there.
+    a file states itself are taken from there.  A header of more than
+    ``MOST_CSV_COLUMNS`` fields is an error.
     """
     in_order = Window.partitionBy("_file").orderBy("_seq")
     numbered = lines.withColumn("_seq", F.monotonically_increasing_id())
     numbered = numbered.withColumns({"_titles": F.first("_fields").over(in_order), "_line": F.row_number().over(in_order) - 1})
     names = F.transform("_titles", lambda title: F.lower(F.regexp_replace(F.regexp_replace(F.replace(title, F.lit("%"), F.lit(" percent")), "[^0-9A-Za-z]+", "_"), "^_|_$", "")))
+    too_long = F.raise_error(F.concat(F.lit(f"more than {MOST_CSV_COLUMNS} columns in "), "_file"))
+    names = F.when(F.get("_titles", F.lit(MOST_CSV_COLUMNS)).isNotNull(), too_long).otherwise(names)
     named = numbered.filter("_line > 0").withColumn("_names", names)
 
     def field(name: str) -> Column:

@@ -135,3 +135,11 @@ def test_files_are_bound_by_their_own_headers(spark, scratch):
             file.write(",".join(order) + "\n" + ",".join(f'"{row[title]}"' for title in order) + "\n")
     rows = read_feed_csv(spark, scratch).select("invoice_id", "branch", "tax_5_percent", "rating", "line_no").collect()
     assert sorted(map(tuple, rows)) == [("IV-a.csv", "S, 1", "1.5", "8", 1), ("IV-b.csv", "S, 1", "1.5", "8", 1)]
+
+
+def test_header_with_too_many_columns_raises(spark, scratch):
+    titles = [f"extra {i}" for i in range(64)] + ["Invoice ID"]
+    with open(f"{scratch}/wide.csv", "w") as out:
+        out.write(",".join(titles) + "\n" + ",".join("x" * 65) + "\n")
+    with pytest.raises(Exception, match="more than 64 columns"):
+        read_feed_csv(spark, scratch).select("invoice_id").collect()
