@@ -39,10 +39,18 @@ def index_records(records: DataFrame) -> DataFrame:
     """``archive``, ``record_id``, ``offset``, ``length`` and ``digest`` (SHA-256) of records laid out in the order of their ids.
 
     Records are hashed where they are read; only lengths and digests move.
+    Lengths are added up in ranges of ids, so a large archive is spread over tasks.
     """
     hashed = records.select("archive", "record_id", F.octet_length("record").cast("long").alias("length"), F.sha2("record", 256).alias("digest"))
-    before = Window.partitionBy("archive").orderBy("record_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
-    return hashed.withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
+    order = ["archive", "record_id", "digest"]
+    ranged = freeze(hashed.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    sizes = ranged.groupBy(F.col("archive").alias("of"), F.col("range").alias("part")).agg(F.sum("length").alias("size"))
+    earlier = Window.partitionBy("of").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("of", "part", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
+    before = Window.partitionBy("archive", "range").orderBy("record_id", "digest").rowsBetween(Window.unboundedPreceding, -1)
+    within = ranged.withColumn("within", F.coalesce(F.sum("length").over(before), F.lit(0)))
+    placed = within.join(starts, F.col("archive").eqNullSafe(F.col("of")) & (F.col("range") == F.col("part")))
+    return placed.select("archive", "record_id", "length", "digest", (F.col("start") + F.col("within")).alias("offset"))
 
 
 def _ranges(entries: DataFrame, size: int) -> DataFrame:
