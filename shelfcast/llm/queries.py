@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfcast.llm import byte_pairs, mixing, neighbours, personal_data, search, sharding, simhash, token_counts, toxicity
+from shelfcast.llm import byte_pairs, line_dedup, mixing, neighbours, personal_data, phrases, resampling, search, sharding, simhash, token_counts, toxicity
 
 SHARDS = 8
 # Words in a shingle, and bits in which fingerprints of near duplicates differ at most.
 SHINGLE, NEAR_BITS = 4, 4
 # Weights of the sources in turn, the mix's size in terms of the input, and copies of a document at most.
 SOURCE_WEIGHTS, MIX_SHARE, MOST_COPIES = (5.0, 2.0, 1.0), 1.5, 2
+# Percent of the documents that are drawn towards the benchmark, and the seed of the draw.
+DRAWN_PERCENT, DRAW_SEED = 10, 2024
+# Occurrences that a phrase needs, and phrases listed for each language.
+PHRASE_OCCURRENCES, PHRASES = 100, 2000
+# Documents in which a line must be found to be dropped.
+LINE_DOCUMENTS = 3
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,3 +100,20 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.coalesce(~learning_rows(F.col("doc_id")), F.lit(False))
     toxic_words = F.size("spans").cast("long").alias("n_spans")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), toxic_words)
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every document for the benchmark, and its rank in a sample drawn by it."""
+    drawn = resampling.resample(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"), DRAWN_PERCENT, DRAW_SEED)
+    return drawn.withColumnRenamed("id", "doc_id")
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.mine_phrases(_documents(spark, tables_dir), PHRASE_OCCURRENCES, PHRASES)
+
+
+def documents_without_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, how many of them are dropped as shared, and a checksum of the rest."""
+    cleaned = line_dedup.drop_shared_lines(_documents(spark, tables_dir), LINE_DOCUMENTS)
+    return cleaned.select(F.col("id").alias("doc_id"), "n_lines", "n_dropped", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
