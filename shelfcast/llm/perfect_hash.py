@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 
 
-def _mix(value: np.ndarray) -> np.ndarray:
+def mix(value: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit numbers over all others."""
     value = (value ^ (value >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
     value = (value ^ (value >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
@@ -20,7 +20,7 @@ def _mix(value: np.ndarray) -> np.ndarray:
 
 def _places(keys: np.ndarray, level: int, words: int) -> np.ndarray:
     step = np.uint64(level * 0x9E3779B97F4A7C15 & (1 << 64) - 1)
-    return _mix(keys[:, 0] ^ _mix(keys[:, 1] + step)) % np.uint64(64 * words)
+    return mix(keys[:, 0] ^ mix(keys[:, 1] + step)) % np.uint64(64 * words)
 
 
 class PerfectHash:

@@ -23,21 +23,23 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.llm.perfect_hash import mix
 from shelfcast.session import freeze
 
 # A cut is triggered once in so many places.
 PERIOD = 16
 # Bits of the field of frequent words or pairs (4 MB).
 FIELD = 1 << 25
-# Sequences that a task counts before it hands them on, and words it remembers as frequent or not.
-HELD, REMEMBERED = 400_000, 1_000_000
+# Distinct chunks that a task holds at a time.
+HELD = 200_000
 _piece_ends = re.compile(rb"[.,;:!?\x0A-\x0D]")
 
 
@@ -80,89 +82,97 @@ def chunk_dictionary(documents: DataFrame, longest: int, text: str = "text", lan
     return parsed.groupBy("lang", "chunk", "starts").agg(F.sum("times").alias("times"))
 
 
-class Frequent(dict):
-    """Whether a word or pair of one language may be frequent."""
-
-    def __init__(self, field: np.ndarray, lang: str) -> None:
-        self.field, self.start = field, zlib.crc32(lang.encode() + b"\0")
-
-    def __missing__(self, phrase: bytes) -> bool:
-        bit = zlib.crc32(phrase, self.start) % FIELD
-        found = bool(self.field[bit >> 3] >> (bit & 7) & 1)
-        if len(self) < REMEMBERED:
-            self[phrase] = found
-        return found
-
+class Chunks:
+    """The words of some rows of ``lang`` and ``chunk``, one after another."""
+
+    def __init__(self, rows: pa.Table) -> None:
+        lists = pc.split_pattern(rows.column("chunk").combine_chunks(), b" ")
+        self.words = lists.flatten()
+        lengths = pc.list_value_length(lists).to_numpy()
+        self.row = np.repeat(np.arange(len(lengths)), lengths)
+        self.place = np.arange(len(self.words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+        self.left = lengths[self.row] - self.place
+        self.langs = rows.column("lang").combine_chunks()
+
+    def bits(self, size: int) -> np.ndarray:
+        """For each word but the last ones, the bit of the ``size`` words from it on in the field of frequent ones."""
+        words, langs = self.words.dictionary_encode(), self.langs.dictionary_encode()
+        sums, start = (np.array([zlib.crc32(word) for word in side], dtype=np.uint64) for side in (words.dictionary.to_pylist(), pc.cast(langs.dictionary, pa.binary()).to_pylist()))
+        sums, count = sums[words.indices.to_numpy()], max(len(self.words) - size + 1, 0)
+        found = start[langs.indices.to_numpy()][self.row[:count]]
+        for step in range(size):
+            found = mix(found << np.uint64(32) ^ found ^ sums[step : step + count])
+        return (found % np.uint64(FIELD)).astype(np.int64)
+
+    def sequences(self, begins: np.ndarray, size: int, part: int, frequent: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+        """Rows and phrases of ``size`` words that begin at marked places and consist of ``frequent`` parts."""
+        able = begins & (self.left >= size)
+        for step in range(size - part + 1 if part else 0):
+            able[: len(frequent) - step] &= frequent[step:]
+        at = np.flatnonzero(able)
+        return self.row[at], pc.binary_join_element_wise(*(self.words.take(pa.array(at + step)) for step in range(size)), b" ")
+
+
+def frequent_field(phrases: DataFrame, size: int) -> np.ndarray:
+    """The bit field of some ``lang``, ``phrase`` rows of ``size`` words; its own size does not depend on theirs."""
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chunks = Chunks(pa.table(batch.columns, ["lang", "chunk"]))
+            bits = chunks.bits(size)[chunks.place[: len(chunks.words) - size + 1] == 0]
+            yield pa.RecordBatch.from_arrays([pa.array(bits >> 3), pa.array(1 << (bits & 7))], ["byte", "bits"])
 
-def frequent_field(phrases: DataFrame) -> np.ndarray:
-    """The bit field of some ``lang``, ``phrase`` rows; its size does not depend on theirs."""
-    name = F.concat(F.encode("lang", "UTF-8"), F.lit(b"\0"), F.col("phrase"))
-    bit = F.crc32(name) % FIELD
-    bits = phrases.select(F.shiftright(bit, 3).alias("byte"), F.lit(1).alias("one"), bit.bitwiseAND(F.lit(7)).cast("int").alias("place"))
-    packed = bits.groupBy("byte").agg(F.bit_or(F.call_function("shiftleft", "one", "place")).alias("bits")).toArrow()
+    marked = phrases.select("lang", "phrase").mapInArrow(mark, "byte long, bits long").groupBy("byte").agg(F.bit_or("bits").alias("bits")).toArrow()
     field = np.zeros(FIELD >> 3, dtype=np.uint8)
-    field[packed.column("byte").to_numpy()] = packed.column("bits").to_numpy().astype(np.uint8)
+    field[marked.column("byte").to_numpy()] = marked.column("bits").to_numpy().astype(np.uint8)
     return field
 
 
-def _words(words: list[bytes], starts: int, known: Frequent) -> Iterator[bytes]:
-    return iter(words[:starts])
-
-
-def _pairs(words: list[bytes], starts: int, known: Frequent) -> Iterator[bytes]:
-    may = [known[word] for word in words]
-    return (words[i] + b" " + words[i + 1] for i in range(min(starts, len(words) - 1)) if may[i] and may[i + 1])
+def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches put together to tables of about ``HELD`` rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(own.num_rows for own in held) >= HELD:
+            yield pa.Table.from_batches(held)
+            held = []
+    if held:
+        yield pa.Table.from_batches(held)
 
 
-def _longer(longest: int) -> Callable[[list[bytes], int, Frequent], Iterator[bytes]]:
-    def runs(words: list[bytes], starts: int, known: Frequent) -> Iterator[bytes]:
-        may = [known[first + b" " + second] for first, second in zip(words, words[1:], strict=False)]
-        for start in range(min(starts, len(words) - 2)):
-            stop = start
-            while stop < len(may) and may[stop] and stop - start < longest - 1:
-                stop += 1
-                if stop - start > 1:
-                    yield b" ".join(words[start : stop + 1])
+def _count(dictionary: DataFrame, sizes: range, least: int, part: int = 0, field: np.ndarray | None = None) -> DataFrame:
+    """``lang``, ``phrase``, ``f`` and ``size`` of the sequences that occur ``least`` times or more.
 
-    return runs
-
-
-def _count(dictionary: DataFrame, field: np.ndarray, sequences: Callable[[list[bytes], int, Frequent], Iterator[bytes]], least: int) -> DataFrame:
-    """``lang``, ``phrase`` and ``f`` of the sequences that occur ``least`` times or more."""
-    names = ["lang", "phrase", "times"]
+    With a ``field``, only sequences are counted whose parts of ``part`` words may all be frequent.
+    """
     shared = dictionary.sparkSession.sparkContext.broadcast(field)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[str, Counter] = {}
-        known: dict[str, Frequent] = {}
-        for batch in batches:
-            for lang, chunk, starts, times in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-                if lang not in known:
-                    known[lang], counts[lang] = Frequent(shared.value, lang), Counter()
-                own = counts[lang]
-                for phrase in sequences(chunk.split(b" "), starts, known[lang]):
-                    own[phrase] += times
-            if sum(map(len, counts.values())) >= HELD:
-                yield from handed_on(counts)
-        yield from handed_on(counts)
-
-    def handed_on(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
-        for lang, own in counts.items():
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own), pa.string()), pa.array(own.keys(), pa.binary()), pa.array(own.values(), pa.int64())], names)
-            own.clear()
-
-    counted = dictionary.select("lang", "chunk", "starts", "times").mapInArrow(count, "lang string, phrase binary, times long")
-    return counted.groupBy("lang", "phrase").agg(F.sum("times").alias("f")).filter(F.col("f") >= least)
+        for rows in _tables(batches):
+            chunks, frequent = Chunks(rows), np.empty(0, dtype=bool)
+            if part:
+                bits = chunks.bits(part)
+                frequent = (shared.value[bits >> 3] >> (bits & 7) & 1).astype(bool)
+            starts, times = (rows.column(name).to_numpy() for name in ("starts", "times"))
+            begins = chunks.place < starts[chunks.row]
+            for size in sizes:
+                row, found = chunks.sequences(begins, size, part, frequent)
+                table = pa.table({"lang": chunks.langs.take(pa.array(row)), "phrase": found, "times": times[row]})
+                counted = table.group_by(["lang", "phrase"], use_threads=False).aggregate([("times", "sum")])
+                counted = counted.append_column("size", pa.array(np.full(counted.num_rows, size, np.int32)))
+                yield from counted.rename_columns(["lang", "phrase", "times", "size"]).to_batches(max_chunksize=100_000)
+
+    counted = dictionary.select("lang", "chunk", "starts", "times").mapInArrow(count, "lang string, phrase binary, times long, size int")
+    return counted.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("f")).filter(F.col("f") >= least)
 
 
 def frequent_sequences(dictionary: DataFrame, longest: int, least: int) -> DataFrame:
     """``lang``, ``phrase``, ``f`` and ``size`` of all sequences of 1 to ``longest`` words that occur ``least`` times or more."""
-    words = freeze(_count(dictionary, np.zeros(1, np.uint8), _words, least))
-    pairs = freeze(_count(dictionary, frequent_field(words), _pairs, least))
-    found = words.withColumn("size", F.lit(1)).unionByName(pairs.withColumn("size", F.lit(2)))
+    words = freeze(_count(dictionary, range(1, 2), least))
+    pairs = freeze(_count(dictionary, range(2, 3), least, 1, frequent_field(words, 1)))
+    found = words.unionByName(pairs)
     if longest > 2:
-        longer = _count(dictionary, frequent_field(pairs), _longer(longest), least)
-        found = found.unionByName(longer.withColumn("size", F.size(F.split(F.col("phrase").cast("string"), " "))))
+        found = found.unionByName(_count(dictionary, range(3, longest + 1), least, 2, frequent_field(pairs, 2)))
     return freeze(found.withColumn("phrase", F.col("phrase").cast("string")))
 
 
