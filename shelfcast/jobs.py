@@ -22,11 +22,11 @@ from shelfcast.plans import ingest as I
 from shelfcast.plans.clean import clean_sales as _clean
 from shelfcast.schema import FEED_COLUMNS, POSITION_COLUMNS
 from shelfcast.sources.feed import type_feed
-from shelfcast.sources.store import TableStore
+from shelfcast.sources.store import TableStore, current_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(current_path(spark, tables_dir, name))
 
 
 def raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ PERIOD = 16
 # Bits of the field of frequent words or pairs (4 MB).
 FIELD = 1 << 25
 # Distinct chunks that a task holds at a time.
-HELD = 200_000
+HELD = 100_000
 _piece_ends = re.compile(rb"[.,;:!?\x0A-\x0D]")
 
 
@@ -141,7 +141,7 @@ def _tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _count(dictionary: DataFrame, sizes: range, least: int, part: int = 0, field: np.ndarray | None = None) -> DataFrame:
-    """``lang``, ``phrase``, ``f`` and ``size`` of the sequences that occur ``least`` times or more.
+    """``lang``, ``phrase`` and ``f`` of the sequences that occur ``least`` times or more.
 
     With a ``field``, only sequences are counted whose parts of ``part`` words may all be frequent.
     """
@@ -159,11 +159,10 @@ def _count(dictionary: DataFrame, sizes: range, least: int, part: int = 0, field
                 row, found = chunks.sequences(begins, size, part, frequent)
                 table = pa.table({"lang": chunks.langs.take(pa.array(row)), "phrase": found, "times": times[row]})
                 counted = table.group_by(["lang", "phrase"], use_threads=False).aggregate([("times", "sum")])
-                counted = counted.append_column("size", pa.array(np.full(counted.num_rows, size, np.int32)))
-                yield from counted.rename_columns(["lang", "phrase", "times", "size"]).to_batches(max_chunksize=100_000)
+                yield from counted.rename_columns(["lang", "phrase", "times"]).to_batches(max_chunksize=100_000)
 
-    counted = dictionary.select("lang", "chunk", "starts", "times").mapInArrow(count, "lang string, phrase binary, times long, size int")
-    return counted.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("f")).filter(F.col("f") >= least)
+    counted = dictionary.select("lang", "chunk", "starts", "times").mapInArrow(count, "lang string, phrase binary, times long")
+    return counted.groupBy("lang", "phrase").agg(F.sum("times").alias("f")).filter(F.col("f") >= least)
 
 
 def frequent_sequences(dictionary: DataFrame, longest: int, least: int) -> DataFrame:
@@ -173,7 +172,7 @@ def frequent_sequences(dictionary: DataFrame, longest: int, least: int) -> DataF
     found = words.unionByName(pairs)
     if longest > 2:
         found = found.unionByName(_count(dictionary, range(3, longest + 1), least, 2, frequent_field(pairs, 2)))
-    return freeze(found.withColumn("phrase", F.col("phrase").cast("string")))
+    return freeze(found.withColumn("phrase", F.col("phrase").cast("string")).withColumn("size", F.size(F.split("phrase", " "))))
 
 
 def score_phrases(sequences: DataFrame, totals: DataFrame) -> DataFrame:

@@ -5,8 +5,10 @@ The load has two keys.  A cleaned row is *new* (in the delta) when its
 appended to ``products`` unless its pair is already there, and to
 ``inventory`` and ``sales_history`` unless its id alone is already there.
 
-The plan (which row goes where) is computed in bulk and frozen before any
-table is written; ``sales_history`` is written last.  A rerun on the same feed
+Which ids and pairs are stored already is looked up in the invoice register (see
+:mod:`shelfcast.plans.register`), which every load keeps current; no load reads
+the history.  The plan (which row goes where) is computed in bulk and frozen
+before any table is written; ``sales_history`` is written last.  A rerun on the same feed
 finds nothing new, and a rerun after a stop between writes finds the same
 delta and appends only what is missing.
 
@@ -25,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.plans.clean import clean_sales
+from shelfcast.plans.register import InvoiceRegister
 from shelfcast.schema import PRODUCTS_COLUMNS
 from shelfcast.session import freeze
 from shelfcast.sources.store import TableStore
@@ -94,35 +97,22 @@ def _ids_of(rows: DataFrame) -> DataFrame:
     return freeze(rows.select(ID).distinct())
 
 
-def stored_key_flags(products: DataFrame, sales: DataFrame, inventory: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Which feed keys the stored tables already hold.
+def _known(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the stored tables hold, from the register's rows for the ids of a load.
 
-    The three tables' keys are stacked and kept only for ids in the feed (one
-    semi-join).  Returns per pair
-    ``(_s_pair, _p_pair)`` and per id ``(_s_id, _i_id)``, each a partial
-    aggregate over feed-sized data.
+    Returns per pair ``(_s_pair, _p_pair)`` and per id ``(_s_id, _i_id)``, each
+    of the load's size.
     """
-    keys = (
-        sales.select(ID, "sale_date", F.lit(1).alias("_s"), F.lit(0).alias("_p"), F.lit(0).alias("_i"))
-        .unionByName(products.select(ID, "sale_date", F.lit(0).alias("_s"), F.lit(1).alias("_p"), F.lit(0).alias("_i")))
-        .unionByName(inventory.select(ID, F.lit(None).cast("date").alias("sale_date"), F.lit(0).alias("_s"), F.lit(0).alias("_p"), F.lit(1).alias("_i")))
-    )
-    hits = keys.join(ids, ID, "left_semi")
-    # One aggregate over the matched keys, frozen (feed-sized) so that both
-    # flag sets below read it and the history is scanned once.
-    per_key = freeze(
-        hits.groupBy(ID, "sale_date").agg(
-            (F.max("_s") == 1).alias("_s_pair"), (F.max("_p") == 1).alias("_p_pair"), (F.max("_i") == 1).alias("_i_key")
-        )
-    )
-    per_pair = per_key.filter(F.col("sale_date").isNotNull()).select(*PAIR, "_s_pair", "_p_pair")
-    per_id = per_key.groupBy(ID).agg(F.max("_s_pair").alias("_s_id"), F.max("_i_key").alias("_i_id"))
+    per_pair = keys.select(*PAIR, F.col("in_sales").alias("_s_pair"), F.col("in_products").alias("_p_pair"))
+    per_id = keys.groupBy(ID).agg(F.bool_or("in_sales").alias("_s_id"), F.bool_or("in_inventory").alias("_i_id"))
     return per_pair, per_id
 
 
-def plan_ingest(cleaned: DataFrame, products: DataFrame, sales: DataFrame, inventory: DataFrame, by_file: bool = False) -> DataFrame:
+def plan_ingest(cleaned: DataFrame, register: InvoiceRegister, by_file: bool = False) -> DataFrame:
     """Flag every cleaned row: ``is_new`` and where it is appended.
 
+    What is stored already comes from the register, which must cover the tables.
+
     ``cleaned`` holds the 17 product columns; with ``by_file`` it also holds
     ``arrived_at`` and ``drop_id`` and each file is loaded after the files
     landed before it.  Returns the cleaned rows with ``is_new``,
@@ -130,7 +120,7 @@ def plan_ingest(cleaned: DataFrame, products: DataFrame, sales: DataFrame, inven
     """
     unit = F.struct("arrived_at", "drop_id") if by_file else F.lit(0)
     rows = cleaned.withColumn("_u", unit)
-    per_pair, per_id = stored_key_flags(products, sales, inventory, _ids_of(rows))
+    per_pair, per_id = _known(freeze(register.look_up(_ids_of(rows))))
     flagged = rows.join(per_pair, PAIR, "left").join(per_id, ID, "left")
     if not by_file:
         is_new = ~_is("_s_pair")
@@ -212,15 +202,12 @@ def ingest_sales(lines: DataFrame, store: TableStore) -> IngestResult:
     Cleaning errors are raised before any table is written.
     """
     cleaned = clean_sales(lines)
-    plan = freeze(
-        plan_ingest(
-            cleaned.rows,
-            store.read_or_empty("products"),
-            store.read_or_empty("sales_history"),
-            store.read_or_empty("inventory"),
-        )
-    )
-    return IngestResult(plan, apply_plan(plan, store), cleaned.invalid_dates)
+    register = InvoiceRegister(store)
+    register.refresh()
+    plan = freeze(plan_ingest(cleaned.rows, register))
+    counts = apply_plan(plan, store)
+    register.add(plan)
+    return IngestResult(plan, counts, cleaned.invalid_dates)
 
 
 def insert_new_products(delta: DataFrame, products: DataFrame) -> DataFrame:

@@ -128,6 +128,17 @@ FORECAST_INVENTORY_SCHEMA = T.StructType(
     ]
 )
 
+# Which base tables hold an invoice of a date.
+REGISTER_SCHEMA = T.StructType(
+    [
+        T.StructField("invoice_id", T.StringType()),
+        T.StructField("sale_date", T.DateType()),
+        T.StructField("in_products", T.BooleanType()),
+        T.StructField("in_sales", T.BooleanType()),
+        T.StructField("in_inventory", T.BooleanType()),
+    ]
+)
+
 FEED_TEXT_SCHEMA = T.StructType(
     [
         T.StructField("drop_id", T.LongType()),

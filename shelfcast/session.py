@@ -100,3 +100,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, in whichever store its path names."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(place)
+    return [status.getPath().getName() for status in found]
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, if it is not there yet."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark._jsc.hadoopConfiguration()).createNewFile(place)

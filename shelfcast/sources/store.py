@@ -1,19 +1,41 @@
 """A folder of named Parquet tables: the application's stored tables.
 
-Each table lives at ``<root>/<name>.parquet`` (a Parquet file or folder).  The
-store knows the application's table names and their schemas; a name given
+A table starts at ``<root>/<name>.parquet`` (a Parquet file or folder).  Replacing
+its content writes a new version beside it, ``<root>/<name>.versions/<n>``.  The
+newest version whose write was completed is the table, so a replace takes
+effect in one step: one that stops halfway leaves the old table as it was, and
+whoever reads during a replace gets all of the old one.  Versions are never
+deleted here; remove those that no reader needs any more.
+
+The store knows the application's table names and their schemas; a name given
 by a user is checked against the tables that actually exist before anything
 is read, so a name can never change what is read.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfcast.schema import TABLE_SCHEMAS
-from shelfcast.session import path_exists
+from shelfcast.session import child_names, path_exists
+
+
+def _version_numbers(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Numbers of a table's versions, complete or not, the newest first."""
+    return sorted((int(found) for found in child_names(spark, f"{root}/{name}.versions") if found.isdigit()), reverse=True)
+
+
+def current_path(spark: SparkSession, root: str, name: str) -> str:
+    """Where the content of a table of a store lies now."""
+    root = root.rstrip("/")
+    versions = (f"{root}/{name}.versions/{number}" for number in _version_numbers(spark, root, name))
+    # Spark writes the marker last, once all files of the version are in place.
+    return next((path for path in versions if path_exists(spark, f"{path}/_SUCCESS")), f"{root}/{name}.parquet")
 
 
 class TableStore:
@@ -23,7 +45,7 @@ class TableStore:
         self.schemas = dict(TABLE_SCHEMAS if schemas is None else schemas)
 
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}.parquet"
+        return current_path(self.spark, self.root, name)
 
     def _load(self, name: str) -> DataFrame | None:
         # Only a missing path is an absent table; any other fault is raised, as
@@ -67,13 +89,27 @@ class TableStore:
             rows = align_to(rows, current.schema)
         rows.write.mode("append").parquet(self.path(name))
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Replace all rows and columns of a table with ``rows``."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Replace all rows and columns of a table with ``rows``, in one step.
+
+        ``rows`` may be computed from the table itself.
+        """
+        number = next(iter(_version_numbers(self.spark, self.root, name)), 0) + 1
+        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{name}.versions/{number}")
 
     def seed(self, name: str, rows: DataFrame) -> None:
-        """Write a table's starting content (used to create a writable copy)."""
-        rows.write.mode("overwrite").parquet(self.path(name))
+        """Write the first content of a table that does not exist yet."""
+        rows.write.parquet(f"{self.root}/{name}.parquet")
+
+    def fingerprint(self, names: Sequence[str]) -> str:
+        """Digest of the files that make up some tables; every write to one of them changes it."""
+        return files_digest(*(self.read_or_empty(name) for name in names))
+
+
+def files_digest(*tables: DataFrame) -> str:
+    """Digest of the names of all files that some tables are read from."""
+    files = sorted(file for table in tables for file in table.inputFiles())
+    return hashlib.sha256("\n".join(files).encode()).hexdigest()
 
 
 def forecast_columns(store: TableStore, name: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from shelfcast.plans.register import InvoiceRegister
 from shelfcast.schema import FEED_COLUMNS, FEED_TEXT_SCHEMA
 
 HEADER = (
@@ -56,4 +57,11 @@ def feed_frame(spark, files: list[tuple[int, dt.datetime, list[str]]]):
     return spark.createDataFrame(rows, FEED_TEXT_SCHEMA)
 
 
+def register_of(store) -> InvoiceRegister:
+    """The store's invoice register, made to cover its tables."""
+    register = InvoiceRegister(store)
+    register.refresh()
+    return register
+
+
 assert len(FEED_COLUMNS) == 17

@@ -2,10 +2,13 @@
 
 import datetime as dt
 
-from feeds import DIRTY_LINES, feed_frame
+import pytest
+
+from feeds import DIRTY_LINES, feed_frame, register_of
 from shelfcast.plans import ingest as I
 from shelfcast.plans.clean import clean_sales
-from shelfcast.schema import INVENTORY_SCHEMA, PRODUCTS_SCHEMA, SALES_SCHEMA
+from shelfcast.plans.register import InvoiceRegister, stored_keys
+from shelfcast.schema import BASE_TABLES, INVENTORY_SCHEMA, PRODUCTS_SCHEMA, SALES_SCHEMA
 from shelfcast.sources.store import TableStore
 
 T0 = dt.datetime(2019, 1, 10, 8, 0, 0)
@@ -51,7 +54,7 @@ def test_restart_after_partial_load(spark, scratch):
     I.ingest_sales(feed, clean_store)
     # A load that stopped after writing products only.
     broken = _seeded_store(spark, broken_root)
-    plan = I.plan_ingest(clean_sales(feed).rows, broken.read("products"), broken.read("sales_history"), broken.read("inventory"))
+    plan = I.plan_ingest(clean_sales(feed).rows, register_of(broken))
     broken.append("products", plan.filter("to_products").select(*PRODUCTS_SCHEMA.fieldNames()))
     I.ingest_sales(feed, broken)
     for table in ("products", "sales_history", "inventory"):
@@ -93,7 +96,7 @@ def test_bulk_plan_equals_file_by_file(spark, scratch):
     bulk_store = _seeded_store(spark, f"{scratch}/bulk")
     feed = feed_frame(spark, files)
     cleaned = clean_sales(feed, within=["drop_id"], keep_position=True, check=False).rows
-    plan = I.plan_ingest(cleaned, bulk_store.read("products"), bulk_store.read("sales_history"), bulk_store.read("inventory"), by_file=True).collect()
+    plan = I.plan_ingest(cleaned, register_of(bulk_store), by_file=True).collect()
     bulk_appended = sorted(
         (flag, r.drop_id, r.invoice_id, r.sale_date) for r in plan for flag in ("to_products", "to_inventory", "to_sales") if r[flag]
     )
@@ -104,3 +107,58 @@ def test_new_rows_anti_join_matches_null_keys(spark):
     rows = spark.createDataFrame([(None, dt.date(2019, 1, 1)), ("A", None), ("B", dt.date(2019, 1, 2))], "invoice_id string, sale_date date")
     sales = spark.createDataFrame([(None, dt.date(2019, 1, 1)), ("A", None)], "invoice_id string, sale_date date")
     assert [r.invoice_id for r in I.new_rows_anti_join(rows, sales).collect()] == ["B"]
+
+
+def _rows(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def _keys_of_tables(store):
+    return _rows(stored_keys(store.read("products"), store.read("sales_history"), store.read("inventory")))
+
+
+def test_register_follows_the_loads(spark, scratch, monkeypatch):
+    from shelfcast.plans import register as R
+
+    monkeypatch.setattr(R, "BUCKETS", 4)
+    monkeypatch.setattr(R, "LOADS_TO_MERGE", 2)
+    store = _seeded_store(spark, scratch)
+    lines = DIRTY_LINES
+    for day in range(5):
+        resent = [x.replace("1/5/2019", f"1/{10 + day}/2019").replace("A-", f"A{day % 2}-") for x in lines]
+        I.ingest_sales(feed_frame(spark, [(day, T0, resent)]), store)
+        register = InvoiceRegister(store)
+        assert register.covers_tables() and not register.refresh()
+        assert _rows(register.read()) == _keys_of_tables(store)
+    before = _keys_of_tables(store)
+    I.ingest_sales(feed_frame(spark, [(day, T0, resent)]), store)
+    assert _rows(InvoiceRegister(store).read()) == _keys_of_tables(store) == before
+
+
+def test_register_is_put_right_after_a_stop(spark, scratch):
+    store = _seeded_store(spark, scratch)
+    feed = feed_frame(spark, [(1, T0, DIRTY_LINES)])
+    append = store.append
+
+    def stop_after_inventory(table, rows):
+        append(table, rows)
+        if table == "inventory":
+            raise RuntimeError("stopped between writes")
+
+    store.append = stop_after_inventory
+    with pytest.raises(RuntimeError):
+        I.ingest_sales(feed, store)
+    store.append = append
+    assert not InvoiceRegister(store).covers_tables()
+    I.ingest_sales(feed, store)
+    whole = _seeded_store(spark, f"{scratch}/whole")
+    I.ingest_sales(feed, whole)
+    assert _rows(InvoiceRegister(store).read()) == _keys_of_tables(store) == _keys_of_tables(whole)
+
+
+def test_loads_read_the_register_and_not_the_history(spark, scratch):
+    store = _seeded_store(spark, scratch)
+    register = register_of(store)
+    plan = I.plan_ingest(clean_sales(feed_frame(spark, [(1, T0, DIRTY_LINES)])).rows, register)
+    read = [*plan.inputFiles(), *register.look_up(plan.select("invoice_id").distinct()).inputFiles()]
+    assert read and not [file for file in read if any(f"/{table}." in file for table in BASE_TABLES)]

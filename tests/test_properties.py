@@ -10,7 +10,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feeds import feed_frame
+from feeds import feed_frame, register_of
 from shelfcast.operators import cleaning as C
 from shelfcast.plans import ingest as I
 from shelfcast.plans.clean import clean_sales
@@ -76,7 +76,7 @@ def test_bulk_plan_equals_file_by_file_on_random_feeds(spark, scratch):
         expected = []
         for drop_id, arrived, lines in files:
             cleaned = clean_sales(feed_frame(spark, [(drop_id, arrived, lines)]), check=False).rows
-            frozen = freeze(I.plan_ingest(cleaned, seq.read("products"), seq.read("sales_history"), seq.read("inventory")))
+            frozen = freeze(I.plan_ingest(cleaned, register_of(seq)))
             for r in frozen.collect():
                 for flag in I.FLAGS:
                     if r[flag]:
@@ -84,6 +84,6 @@ def test_bulk_plan_equals_file_by_file_on_random_feeds(spark, scratch):
             I.apply_plan(frozen, seq)
         bulk = _store(spark, f"{scratch}/bulk{seed}", stored)
         cleaned = clean_sales(feed_frame(spark, files), within=["drop_id"], keep_position=True, check=False).rows
-        plan = I.plan_ingest(cleaned, bulk.read("products"), bulk.read("sales_history"), bulk.read("inventory"), by_file=True).collect()
+        plan = I.plan_ingest(cleaned, register_of(bulk), by_file=True).collect()
         got = [(flag, r.drop_id, r.invoice_id, r.sale_date) for r in plan for flag in I.FLAGS if r[flag]]
         assert sorted(got, key=repr) == sorted(expected, key=repr), seed
