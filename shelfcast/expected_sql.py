@@ -24,7 +24,7 @@ def _typed(col: str) -> str:
     return f"{missing} AS {col}"
 
 
-def _valid(col: str) -> str:
+def valid_date(col: str) -> str:
     parsed = f"try_strptime({col}, '%m/%d/%Y')"
     return (
         f"(regexp_full_match(coalesce({col}, ''), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}') "
@@ -32,8 +32,8 @@ def _valid(col: str) -> str:
     )
 
 
-def _parsed(col: str) -> str:
-    return f"CASE WHEN {_valid(col)} THEN CAST(try_strptime({col}, '%m/%d/%Y') AS DATE) END"
+def parsed_date(col: str) -> str:
+    return f"CASE WHEN {valid_date(col)} THEN CAST(try_strptime({col}, '%m/%d/%Y') AS DATE) END"
 
 
 # The feed with missing tokens nulled and numbers typed, as csv_scan reads it.
@@ -46,13 +46,13 @@ FIRST_ROWS_CTE = (
 
 _PRODUCT_SELECT = (
     "coalesce(invoice_id, 'Unknown') AS invoice_id, branch, city, customer_type, gender, product_line, "
-    "unit_price, quantity, tax_5_percent AS tax, total, " + _parsed("date") + " AS sale_date, time, payment, cogs, "
+    "unit_price, quantity, tax_5_percent AS tax, total, " + parsed_date("date") + " AS sale_date, time, payment, cogs, "
     "gross_margin_percentage, gross_income, rating"
 )
 
 CLEANED_CTE = (
     f"cleaned AS (SELECT drop_id, line_no, arrived_at, {_PRODUCT_SELECT} FROM firsts "
-    f"WHERE {_valid('date')} AND unit_price >= 0 AND quantity >= 0)"
+    f"WHERE {valid_date('date')} AND unit_price >= 0 AND quantity >= 0)"
 )
 
 _CLEAN_COLUMNS = (
@@ -74,15 +74,15 @@ PREVIEW_SQL = (
 
 INVALID_DATE_ROWS_SQL = (
     f"WITH {TYPED_FEED_CTE}, {FIRST_ROWS_CTE} "
-    f"SELECT drop_id, line_no, invoice_id, date AS date_text FROM firsts WHERE NOT {_valid('date')}"
+    f"SELECT drop_id, line_no, invoice_id, date AS date_text FROM firsts WHERE NOT {valid_date('date')}"
 )
 
 DATE_VALIDITY_COUNTS_SQL = (
-    f"WITH {TYPED_FEED_CTE} SELECT count(*) AS lines, count(*) FILTER (WHERE {_valid('date')}) AS valid_dates, "
-    f"count(*) FILTER (WHERE NOT {_valid('date')}) AS invalid_dates FROM typed"
+    f"WITH {TYPED_FEED_CTE} SELECT count(*) AS lines, count(*) FILTER (WHERE {valid_date('date')}) AS valid_dates, "
+    f"count(*) FILTER (WHERE NOT {valid_date('date')}) AS invalid_dates FROM typed"
 )
 
-PARSE_US_DATE_SQL = f"SELECT drop_id, line_no, date AS date_text, {_parsed('date')} AS sale_date FROM invoice_drops"
+PARSE_US_DATE_SQL = f"SELECT drop_id, line_no, date AS date_text, {parsed_date('date')} AS sale_date FROM invoice_drops"
 
 FILL_MISSING_ID_SQL = f"WITH {TYPED_FEED_CTE} SELECT drop_id, line_no, coalesce(invoice_id, 'Unknown') AS invoice_id FROM typed"
 
@@ -102,7 +102,7 @@ ISO_TEMPORALS_SQL = (
 )
 
 _REASON = (
-    f"CASE WHEN NOT {_valid('date')} THEN 'invalid_date' "
+    f"CASE WHEN NOT {valid_date('date')} THEN 'invalid_date' "
     "WHEN unit_price IS NULL OR unit_price < 0 THEN 'bad_unit_price' "
     "WHEN quantity IS NULL OR quantity < 0 THEN 'bad_quantity' END"
 )

@@ -19,6 +19,7 @@ from shelfcast.operators import reports as R
 from shelfcast.operators import series as S
 from shelfcast.plans import forecast as FC
 from shelfcast.plans import ingest as I
+from shelfcast.plans import stock as K
 from shelfcast.plans.clean import clean_sales as _clean
 from shelfcast.schema import FEED_COLUMNS, POSITION_COLUMNS
 from shelfcast.sources.feed import type_feed
@@ -269,8 +270,8 @@ def forecast_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def forecast_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next-step demand forecast per product line."""
-    return FC.forecast_inventory(_inventory(spark, tables_dir))
+    """Next-step demand forecast per product line; a warning tells how many have too few days."""
+    return FC.forecast_inventory(_inventory(spark, tables_dir)).rows
 
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,7 +307,7 @@ def forecast_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zip_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The sales and product forecasts side by side by position."""
     sales = FC.forecast_sales(_sales(spark, tables_dir)).rows
-    return FC.zip_forecasts(sales, FC.forecast_inventory(_inventory(spark, tables_dir)))
+    return FC.zip_forecasts(sales, FC.forecast_inventory(_inventory(spark, tables_dir)).rows)
 
 
 def monthly_sales_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,5 +374,15 @@ def base_table_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def restock_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Branch and product pairs whose recent demand runs well above their usual rate."""
-    return R.restock_alerts(_inventory(spark, tables_dir), _sales(spark, tables_dir))
+    """Branch and product pairs whose stock runs low."""
+    return K.restock_alerts(_table(spark, tables_dir, "stock_counts"), _inventory(spark, tables_dir), _sales(spark, tables_dir))
+
+
+def replenishment_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's order and surplus of every branch and product."""
+    return K.replenishment_plan(_table(spark, tables_dir, "stock_counts"), _inventory(spark, tables_dir), _sales(spark, tables_dir))
+
+
+def branch_sales_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a branch's revenue departs sharply from its forecast model."""
+    return FC.branch_sales_alerts(_sales(spark, tables_dir))

@@ -218,3 +218,16 @@ def duplicate_invoice_report(lines: DataFrame, feed_columns: Sequence[str]) -> D
             "last_arrived_at",
         )
     )
+
+
+def late_arrivals(lines: DataFrame, days: int = 5) -> DataFrame:
+    """For every landed file: when it landed, its lines, and those sold more than ``days`` days before.
+
+    Copies of a line count once, and days are days in UTC.  A line without a valid
+    date counts among the lines but is never late.
+    """
+    once = lines.groupBy("drop_id", "line_no").agg(F.max("arrived_at").alias("arrived_at"), F.min(parse_us_date("date")).alias("sale_date"))
+    landed = once.withColumn("arrived_at", F.max("arrived_at").over(Window.partitionBy("drop_id")))
+    landed_on = F.to_date(F.to_utc_timestamp("arrived_at", F.current_timezone()))
+    late = F.coalesce(F.datediff(landed_on, "sale_date") > days, F.lit(False))
+    return landed.groupBy("drop_id").agg(F.max("arrived_at").alias("arrived_at"), F.count("*").alias("lines"), F.count_if(late).alias("late_lines"))

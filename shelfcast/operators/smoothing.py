@@ -59,38 +59,42 @@ def _sum(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0).cast("double"), lambda acc, x: acc + x)
 
 
-def holt_winters_fold(y: Column, alpha: Column, beta: Column, gamma: Column, m: int = SEASON, horizon: int = HORIZON) -> Column:
-    """Fit additive Holt-Winters at given weights: struct(sse, level, trend, forecasts).
-
-    ``y`` must hold at least ``2 * m`` points.  The state keeps the last ``m``
-    seasonal terms as scalar fields ``s0`` (oldest, s[t-m]) to ``s{m-1}``
-    that shift by one each step, which is cheaper than rebuilding an array.
-    """
-    first = F.slice(y, 1, m)
-    l0 = _sum(first) / m
+def _holt_winters_steps(y: Column, alpha: Column, beta: Column, gamma: Column, m: int):
+    """The fields of the model's state at the start, and a function that gives them after a point."""
+    l0 = _sum(F.slice(y, 1, m)) / m
     b0 = (_sum(F.slice(y, m + 1, m)) / m - l0) / m
-    start = F.struct(
+    start = [
         l0.alias("l"),
         b0.alias("b"),
         *[(F.element_at(y, i + 1) - l0).alias(f"s{i}") for i in range(m)],
         F.lit(0.0).cast("double").alias("sse"),
-    )
+    ]
 
-    def step(acc, yt):
-        l_prev = acc["l"]
-        b_prev = acc["b"]
-        s_old = acc["s0"]
+    def step(acc: Column, yt: Column) -> list[Column]:
+        l_prev, b_prev, s_old = acc["l"], acc["b"], acc["s0"]
         e = yt - (l_prev + b_prev + s_old)
         level = alpha * (yt - s_old) + (1 - alpha) * (l_prev + b_prev)
         trend = beta * (level - l_prev) + (1 - beta) * b_prev
         season = gamma * (yt - l_prev - b_prev) + (1 - gamma) * s_old
-        return F.struct(
+        return [
             level.alias("l"),
             trend.alias("b"),
             *[acc[f"s{i + 1}"].alias(f"s{i}") for i in range(m - 1)],
             season.alias(f"s{m - 1}"),
             (acc["sse"] + e * e).alias("sse"),
-        )
+        ]
+
+    return start, step
+
+
+def holt_winters_fold(y: Column, alpha: Column, beta: Column, gamma: Column, m: int = SEASON, horizon: int = HORIZON) -> Column:
+    """Fit additive Holt-Winters at given weights: struct(sse, level, trend, forecasts).
+
+    ``y`` must hold at least ``2 * m`` points.  The state keeps the last ``m``
+    seasonal terms as scalar fields ``s0`` (oldest, s[t-m]) to ``s{m-1}``
+    that shift by one each step, which is cheaper than rebuilding an array.
+    """
+    start, step = _holt_winters_steps(y, alpha, beta, gamma, m)
 
     def finish(acc):
         seasons = F.array(*[acc[f"s{i}"] for i in range(m)])
@@ -106,7 +110,19 @@ def holt_winters_fold(y: Column, alpha: Column, beta: Column, gamma: Column, m:
             forecasts.alias("forecasts"),
         )
 
-    return F.aggregate(y, start, step, finish)
+    return F.aggregate(y, F.struct(*start), lambda acc, yt: F.struct(*step(acc, yt)), finish)
+
+
+def holt_winters_expectations(y: Column, alpha: Column, beta: Column, gamma: Column, m: int = SEASON) -> Column:
+    """What the model at given weights expected of every point one step before: an array as long as ``y``."""
+    start, step = _holt_winters_steps(y, alpha, beta, gamma, m)
+    none = F.array().cast("array<double>").alias("expected")
+
+    def keep(acc, yt):
+        expected = F.array_append(acc["expected"], acc["l"] + acc["b"] + acc["s0"])
+        return F.struct(*step(acc, yt), expected.alias("expected"))
+
+    return F.aggregate(y, F.struct(*start, none), keep, lambda acc: acc["expected"])
 
 
 def holt_linear_fold(y: Column, alpha: float = 0.8, beta: float = 0.2) -> Column:

@@ -9,6 +9,7 @@ parallel, one series per row.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,9 +22,17 @@ from shelfcast.operators.cleaning import present
 from shelfcast.operators import smoothing as M
 from shelfcast.session import freeze
 
+logger = logging.getLogger(__name__)
+
 ALL = "_series"
 
 
+@dataclass
+class DemandForecast:
+    rows: DataFrame  # product_name, forecast_month, forecast_inventory
+    skipped: DataFrame  # product_name and first_date of products with a single day
+
+
 @dataclass
 class SalesForecast:
     rows: DataFrame  # forecast_month, forecast_sales_next_month
@@ -104,6 +113,27 @@ def holt_winters_forecast(sales: DataFrame, alpha: float = 0.5, beta: float = 0.
     )
 
 
+def branch_sales_alerts(sales: DataFrame, factor: float = 3.0, least: float = 0.01, grid=None) -> DataFrame:
+    """Days on which a branch's revenue departs sharply from what its own forecast model expected.
+
+    Each branch has the weights of :func:`branch_sales_forecast`.  A day is alerted
+    when its revenue misses the model's one-step forecast by more than ``factor``
+    times the branch's typical error (the root of the mean squared miss over all its days),
+    and by ``least`` or more.
+    """
+    kept = sales.filter(present(["branch", "sale_date", "total_sale"]))
+    series = S.ordered_series(S.daily_sales(kept, ["branch"]), ["branch"], "sale_date", "total_sales")
+    series = series.filter(F.size("points") >= S.MIN_SEASONAL_POINTS)
+    series = freeze(series.withColumn("y", F.transform("points", lambda p: p["quantity"].cast("double"))))
+    fitted = M.fit_holt_winters(series, ["branch"], grid, expected_series=max(series.count(), 1)).select("branch", "alpha", "beta", "gamma", "sse")
+    expected = M.holt_winters_expectations(F.col("y"), F.col("alpha"), F.col("beta"), F.col("gamma"))
+    days = series.join(fitted, "branch").select("branch", F.sqrt(F.col("sse") / F.size("y")).alias("typical_error"), F.explode(F.arrays_zip("points", expected.alias("expected"))).alias("day"))
+    rows = days.select("branch", F.col("day.points.demand_date").alias("sale_date"), F.col("day.points.quantity").cast("double").alias("actual"), F.round("day.expected", 4).alias("expected"), "typical_error")
+    rows = rows.withColumn("deviation", F.col("actual") - F.col("expected"))
+    sharp = (F.abs("deviation") > factor * F.col("typical_error")) & (F.abs("deviation") >= least)
+    return rows.filter(sharp).select("branch", "sale_date", "actual", "expected", "deviation", "typical_error")
+
+
 def holt_winters_fit(sales: DataFrame, grid=None) -> DataFrame:
     """The grid candidate with least SSE for the chain's daily revenue (no row below 24 points)."""
     series = revenue_series(sales).filter(F.size("y") >= S.MIN_SEASONAL_POINTS)
@@ -169,25 +199,27 @@ def _linear_forecast(dense: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def forecast_inventory(inventory: DataFrame, gaps: str = "zero") -> DataFrame:
+def forecast_inventory(inventory: DataFrame, gaps: str = "zero") -> DemandForecast:
     """Next-day demand per product with Holt's linear trend (0.8, 0.2), least-squares start.
 
     Every day between a product's first and last date is a point (missing
-    days 0); products with a single day are skipped (see
-    :func:`skipped_products`).  Labelled one month after the last date.
+    days 0); products with a single day are skipped and reported.  Labelled one
+    month after the last date.
     """
-    return _linear_forecast(demand_series(inventory, ["product_name"], gaps), ["product_name"])
-
+    return forecast_inventory_from_daily(S.daily_product_quantity(inventory), gaps)
 
-def forecast_inventory_from_daily(daily: DataFrame, gaps: str = "zero") -> DataFrame:
-    """The per-product demand forecast from daily totals (``product_name``, ``restock_date``, ``quantity``)."""
-    dense = S.dense_series(daily, ["product_name"], "restock_date", "quantity", gaps=gaps)
-    return _linear_forecast(dense, ["product_name"])
 
+def forecast_inventory_from_daily(daily: DataFrame, gaps: str = "zero") -> DemandForecast:
+    """The per-product demand forecast from daily totals (``product_name``, ``restock_date``, ``quantity``).
 
-def skipped_products(inventory: DataFrame) -> DataFrame:
-    """Products left out of the demand forecast because they have a single day."""
-    return demand_series(inventory).filter(F.col("points") < 2).select("product_name", "first_date")
+    The series (one row for each product) are frozen, so that the forecast and the
+    report of skipped products read the history once.
+    """
+    series = freeze(S.dense_series(daily, ["product_name"], "restock_date", "quantity", gaps=gaps))
+    skipped = series.filter("points < 2").select("product_name", "first_date")
+    if count := skipped.count():
+        logger.warning("%d products not forecast: they have a single day of demand", count)
+    return DemandForecast(_linear_forecast(series, ["product_name"]), skipped)
 
 
 def holt_linear_forecast(inventory: DataFrame) -> DataFrame:
@@ -245,6 +277,16 @@ def _complete_month_bounds(first: dt.date, last: dt.date) -> tuple[dt.date, dt.d
     return start, end
 
 
+def complete_months(inventory: DataFrame) -> tuple[dt.date, dt.date] | None:
+    """First and last month (as month starts) that lie wholly within the dates of all demand rows, if there is one."""
+    kept = inventory.filter(present(["product_name", "restock_date"]))
+    first, last = kept.agg(F.min("restock_date"), F.max("restock_date")).first()
+    if first is None:
+        return None
+    start, end = _complete_month_bounds(first, last)
+    return (start, end) if start <= end else None
+
+
 def monthly_revenue_series(sales: DataFrame) -> tuple[DataFrame, dt.date | None, dt.date | None]:
     """Revenue per complete month as one series (months without rows 0), with its month range."""
     kept = sales.filter(present(["sale_date", "total_sale"]))

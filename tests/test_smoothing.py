@@ -132,7 +132,7 @@ def test_constant_demand_forecasts_itself(spark):
     for k, level in enumerate([3, 7, 12]):
         for day in range(5 + 10 * k):
             rows.append((f"IV{k}-{day}", Decimal(level), start + dt.timedelta(days=day), f"P{k}", Decimal(level)))
-    out = {r.product_name: r for r in FC.forecast_inventory(spark.createDataFrame(rows, INVENTORY_SCHEMA)).collect()}
+    out = {r.product_name: r for r in FC.forecast_inventory(spark.createDataFrame(rows, INVENTORY_SCHEMA)).rows.collect()}
     for k, level in enumerate([3, 7, 12]):
         assert out[f"P{k}"].forecast_inventory == pytest.approx(level, abs=1e-6)
     assert out["P0"].forecast_month == dt.date(2024, 3, 3)
