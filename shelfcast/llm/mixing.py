@@ -15,7 +15,9 @@ each step sums over the documents of all sources as one Spark job.
 Rates become copies by systematic rounding in the order of size: the copies of
 the first n documents differ from their summed rates by less than one, so the
 words taken from a source miss its target by less than its longest document
-has, and of several ways to start the rounding the nearest is taken.
+has, and of several ways to start the rounding the nearest is taken.  Where the miss
+still shows, as in a source of few and long documents, single copies are then added or
+taken back, each time the one that brings the source nearest to its target.
 
 Defined results: a null text has no words; documents without words take no
 part and yield no words; a null source is a source of its own, ordered last; an empty table
@@ -34,11 +36,13 @@ from shelfcast.session import freeze
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Parts in which documents of one source and size are numbered.
-PARTS = 64
+PARTS = 4096
 # Newton steps at most, and the relative miss of a target at which they stop.
 STEPS, CLOSE = 40, 1e-4
 # Offsets tried for rounding.
 OFFSETS = 32
+# A miss that shows, as a share of the target, and how many copies of a source are changed for it at most.
+VISIBLE, CHANGES = 1e-3, 6
 
 
 def count_words(text: Column) -> Column:
@@ -131,21 +135,46 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...], share: float,
     full = F.col("target") >= F.col("source_size") * most_copies
     rate = F.when(full, F.lit(float(most_copies))).otherwise(most_copies * _share_of_copies(F.col("tilt"), F.col("size"), F.col("mean"), most_copies))
     tilts = tilts.withColumnRenamed("source", "of")
-    rated = groups.join(tilts, groups["source"].eqNullSafe(tilts["of"])).withColumn("rate", rate)
-    before = Window.partitionBy("of").orderBy("size", "part").rowsBetween(Window.unboundedPreceding, -1)
-    rated = rated.withColumn("begin", F.coalesce(F.sum(F.col("n") * F.col("rate")).over(before), F.lit(0.0)))
+    rated = sizes.join(tilts, sizes["source"].eqNullSafe(tilts["of"])).withColumn("rate", rate)
+    before = Window.partitionBy("of").orderBy("size").rowsBetween(Window.unboundedPreceding, -1)
+    rated = rated.withColumn("begin", F.coalesce(F.sum(F.col("n") * F.col("rate")).over(before), F.lit(0.0))).drop("source")
     # Of the even offsets for rounding, each source takes the one that comes nearest to its target.
     taken = [F.sum(F.col("size") * _copies(F.col("begin"), F.col("n") * F.col("rate"), F.lit(i / OFFSETS))) for i in range(OFFSETS)]
     misses = F.array(*(F.struct(F.abs(words - F.first("target")).alias("miss"), F.lit(i / OFFSETS).alias("offset")) for i, words in enumerate(taken)))
     offsets = rated.groupBy(F.col("of").alias("whose")).agg(F.array_min(misses)["offset"].alias("offset"))
     rated = rated.join(offsets, rated["of"].eqNullSafe(offsets["whose"]))
-    rated = rated.select("of", F.col("size").alias("of_size"), F.col("part").alias("of_part"), "source_size", "target", "rate", "begin", "offset")
+    rated = rated.select("of", F.col("size").alias("of_size"), "source_size", "target", "rate", "begin", "offset")
+    # Documents of one size are numbered in parts, which begin where the earlier parts end.
+    earlier = Window.partitionBy("source", "size").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = groups.withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    parts = parts.join(rated, parts["source"].eqNullSafe(rated["of"]) & (parts["size"] == rated["of_size"]))
+    parts = parts.select("of", "of_size", F.col("part").alias("of_part"), "first", "source_size", "target", "rate", "begin", "offset")
 
     within = Window.partitionBy("source", "size", "part").orderBy("id", "digest")
     placed = rows.withColumn("place", F.row_number().over(within))
-    placed = placed.join(rated, placed["source"].eqNullSafe(rated["of"]) & (placed["size"] == rated["of_size"]) & (placed["part"] == rated["of_part"]))
-    copies = _copies(F.col("begin") + (F.col("place") - 1) * F.col("rate"), F.col("rate"), F.col("offset"))
-    return placed.select("id", "digest", "size", "source_size", "target", F.least(copies, F.lit(most_copies)).cast("int").alias("copies"))
+    placed = placed.join(parts, placed["source"].eqNullSafe(parts["of"]) & (placed["size"] == parts["of_size"]) & (placed["part"] == parts["of_part"]))
+    place = F.col("first") + F.col("place")
+    copies = _copies(F.col("begin") + (place - 1) * F.col("rate"), F.col("rate"), F.col("offset"))
+    placed = placed.select("id", "digest", "source", "size", place.alias("place"), "source_size", "target", F.least(copies, F.lit(most_copies)).cast("int").alias("copies"))
+    return _settle(freeze(placed), most_copies).select("id", "digest", "size", "source_size", "target", "copies")
+
+
+def _settle(placed: DataFrame, most_copies: int) -> DataFrame:
+    """The rows with single copies changed in sources whose words visibly miss their target."""
+    for _ in range(CHANGES):
+        sums = placed.groupBy(F.col("source").alias("of")).agg((F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("miss"), F.first("target").alias("wanted"))
+        sums = freeze(sums.filter(F.abs("miss") > F.col("wanted") * VISIBLE))
+        change = F.when(F.col("miss") > 0, 1).otherwise(-1)
+        left = F.abs(F.col("miss") - change * F.col("size"))
+        able = (F.col("copies") + change).between(0, most_copies) & (left < F.abs("miss"))
+        missing = placed.join(sums, placed["source"].eqNullSafe(sums["of"])).filter(able)
+        best = freeze(missing.groupBy("of").agg(F.min(F.struct(left.alias("left"), "size", "place", change.alias("change"))).alias("best")).select("of", "best.size", "best.place", "best.change"))
+        if best.isEmpty():
+            break
+        same = placed["source"].eqNullSafe(best["of"]) & (placed["size"] == best["size"]) & (placed["place"] == best["place"])
+        changed = (F.col("copies") + F.coalesce("change", F.lit(0))).cast("int").alias("copies")
+        placed = freeze(placed.join(best, same, "left").select(*(placed[name] for name in placed.columns if name != "copies"), changed))
+    return placed
 
 
 def take_copies(documents: DataFrame, mix: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:

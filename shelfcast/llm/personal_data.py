@@ -37,15 +37,24 @@ PATTERNS = {
 KINDS = (*PATTERNS, "secret")
 
 # Candidates for credentials: an unbroken run of 16 characters or more with a digit in it.
-_CANDIDATE = r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])[A-Za-z0-9_]{16,}+"
+_CANDIDATE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_][A-Za-z0-9_-]{15,}+"
 # Shapes of issued keys: hexadecimal digests and upper-case access key ids.
-_KEY_SHAPE = r"^(?:[0-9a-f]{16,}|[A-Z]{4}[A-Z0-9]{16})$"
+_KEY_SHAPE = r"^(?:(?=[0-9]*[a-f])[0-9a-f]{16,}|[A-Z]{4}[A-Z0-9]{16})$"
 # Prefixes that issuers of keys and tokens publish.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "github_pat_", "glpat", "hf_", "npm_", "sk_live_", "sk_test_", "xoxb", "xoxp")
 # Words that name a credential when they stand just before it.
 CREDENTIAL_WORDS = ("password", "passwd", "pwd", "token", "secret", "api_key", "apikey", "access_key", "auth", "bearer", "credential")
 _NAMED = r"(?i)(?:" + "|".join(CREDENTIAL_WORDS) + r")[\w-]{0,10}\s{0,3}[=:]?\s{0,3}[\"']?$"
 _OTHER_NAMED = r"[\w-]\s{0,3}[=:]\s{0,3}[\"']?$"
+# How often the labelers (shape, prefix, context) are taken to vote for, not at all and
+# against, first for what is no credential, then for credentials.  This is where
+# estimation starts.  Issuers choose prefixes that nothing else begins with, so how
+# rarely the prefix labeler errs is known and kept.
+BELIEF = np.array([
+    [[0.1, 0.3, 0.6], [0.001, 0.998, 0.001], [0.1, 0.3, 0.6]],
+    [[0.6, 0.3, 0.1], [0.5, 0.499, 0.001], [0.6, 0.3, 0.1]],
+])
+PREFIX = 1
 _FEATURES = ("shape", "prefix", "context", "length", "digits", "mixed")
 
 
@@ -78,6 +87,11 @@ def _valid(kind: str, span: Column) -> Column:
     return F.lit(True)
 
 
+def _candidates(text: Column) -> Column:
+    """Spans that may be credentials.  A number without letters is one only where a word says so."""
+    return F.filter(_found(text, _CANDIDATE), lambda span: span["hit"].rlike("[A-Za-z]") | span["before"].rlike(_NAMED))
+
+
 def _features(span: Column) -> Column:
     """Votes of the three labelers (1 for, -1 against, 0 abstains) and coarse traits of a candidate."""
     hit, before = span["hit"], span["before"]
@@ -104,9 +118,7 @@ def vote_reliabilities(votes: np.ndarray, counts: np.ndarray, steps: int = 100)
     """
     values = np.array([1, 0, -1])
     seen = votes[:, :, None] == values
-    # Labelers start out better than chance; one count of this belief is kept.
-    belief = np.array([[0.1, 0.3, 0.6], [0.6, 0.3, 0.1]])
-    rates = np.repeat(belief[:, None, :], votes.shape[1], axis=1)
+    belief, rates = BELIEF, BELIEF.copy()
     share = 0.5
     for _ in range(steps):
         said = np.einsum("nlv,tlv->tnl", seen, np.log(rates)).sum(axis=2)
@@ -114,8 +126,9 @@ def vote_reliabilities(votes: np.ndarray, counts: np.ndarray, steps: int = 100)
         posterior = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
         share = float((counts @ posterior + 1) / (counts.sum() + 2))
         for truth, weight in ((0, 1 - posterior), (1, posterior)):
-            total = np.einsum("n,nlv->lv", counts * weight, seen) + belief[truth]
+            total = np.einsum("n,nlv->lv", counts * weight, seen) + belief[truth]  # one count of the belief is kept
             rates[truth] = total / total.sum(axis=1, keepdims=True)
+        rates[0, PREFIX] = belief[0, PREFIX]
     return posterior, rates
 
 
@@ -131,7 +144,7 @@ def train_span_classifier(documents: DataFrame, text: str = "text") -> list[floa
     One pass counts the candidates of each feature combination (at most some
     1,300 of them); estimation and training work on these counts.
     """
-    candidate = F.explode(_found(F.coalesce(F.col(text), F.lit("")), _CANDIDATE))
+    candidate = F.explode(_candidates(F.coalesce(F.col(text), F.lit(""))))
     counted = documents.select(candidate.alias("span")).select(_features(F.col("span")).alias("f")).groupBy("f").count().collect()
     if not counted:
         return None
@@ -173,7 +186,7 @@ def find_personal_data(documents: DataFrame, weights: list[float] | None, text:
     whole = F.coalesce(F.col(text), F.lit(""))
     found = documents.select(F.struct("*").alias("row"), whole.alias("text"))
     fixed = [_as_spans(F.filter(_found(F.col("text"), PATTERNS[kind]), partial(_valid, kind)), kind) for kind in PATTERNS]
-    secrets = F.filter(_found(F.col("text"), _CANDIDATE), lambda s: _is_secret(s, weights)) if weights else F.array().cast("array<struct<start:int,end:int,hit:string,before:string>>")
+    secrets = F.filter(_candidates(F.col("text")), lambda s: _is_secret(s, weights)) if weights else F.array().cast("array<struct<start:int,end:int,hit:string,before:string>>")
     found = found.select("row", F.concat(*fixed).alias("fixed"), _as_spans(secrets, "secret").alias("more"))
     apart = F.filter("more", lambda s: ~F.exists("fixed", lambda f: (f["start"] < s["end"]) & (s["start"] < f["end"])))
     return found.select("row", F.array_sort(F.concat("fixed", apart)).alias("spans"))

@@ -4,13 +4,14 @@ Labels say which documents are toxic, not which words.  Words of toxic
 documents are labelled first: those whose beginnings or whole forms turn up in
 toxic documents clearly more often than in others.  The random field
 learns from these labelled words, with weights for word forms, word beginnings
-and the step from one word to the next; a chain ends with its sentence.  The
+and the step from one word to the next; a chain ends with its sentence, or after
+``CHAIN`` words.  The
 forward-backward algorithm gives each word's probability of being toxic.
 A logistic model turns the sum of these, in view of a document's length, into
 the document's score; it is fitted on documents that the field it uses has not seen.
 
-Training works on a bounded sample, ``DOCUMENTS`` documents with ``WORDS`` words
-each, from places spread over the text, taken by the hash of their ids; scoring reads every whole text.
+Training works on the whole texts of at most ``DOCUMENTS`` labelled documents,
+taken by the hash of their ids; scoring reads every whole text.
 
 Defined results: null and empty texts are documents without words and get the
 score that the model gives to no toxic words; labels that are null are left
@@ -33,7 +34,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-DOCUMENTS, WORDS = 6000, 600
+DOCUMENTS = 3000
+# Words in a chain at most, in training and in scoring.
+CHAIN = 64
 # Parts of the sample, each scored by a field that learned from the others.
 PARTS = 3
 PREFIXES = (2, 3, 4, 5, 6, 7)
@@ -57,6 +60,15 @@ def _forms(word: str) -> list[int]:
     return [zlib.crc32(form.encode("utf-8", "surrogatepass")) % SLOTS for form in (bare, *starts)]
 
 
+def _chain_ends(lengths: np.ndarray) -> np.ndarray:
+    """Which words of texts of these lengths, one after another, end a chain wherever sentences end."""
+    last = np.cumsum(lengths)
+    place = np.arange(lengths.sum()) - np.repeat(last - lengths, lengths)
+    ends = place % CHAIN == CHAIN - 1
+    ends[last[lengths > 0] - 1] = True
+    return ends
+
+
 @dataclass
 class Chains:
     """Words of many documents as chains that end with their sentences."""
@@ -135,8 +147,7 @@ class ToxicityModel:
         odds = np.concatenate([*own, np.empty(0)])
         ends = odds > _END / 2
         odds[ends] -= _END
-        closed = ends.copy()
-        closed[np.cumsum(lengths)[lengths > 0] - 1] = True
+        closed = ends | _chain_ends(lengths)
         chances = forward_backward(odds, Chains.of(closed), self.moves)[2]
         return np.split(chances, np.cumsum(lengths)[:-1])
 
@@ -189,8 +200,7 @@ def train_field(sample: Sample, rows: np.ndarray, toxic: np.ndarray, rounds: int
     labels = _label_words(types, forms, owner, toxic[rows]).astype(np.float32)
 
     ends = sample.ends[types]
-    ends |= np.diff(owner, append=-1) != 0
-    ends |= np.arange(len(types)) % 64 == 63
+    ends |= _chain_ends(np.array([len(sample.texts[row]) for row in rows], dtype=int))
     chains = Chains.of(ends)
     joined = np.flatnonzero(~ends)
     observed = np.bincount((2 * labels[joined] + labels[joined + 1]).astype(int), minlength=4).reshape(2, 2)
@@ -243,26 +253,23 @@ def _fit_score(inputs: np.ndarray, toxic: np.ndarray) -> np.ndarray:
 def train_on_labels(documents: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> ToxicityModel:
     """Fit a model on labelled documents, ``DOCUMENTS`` at most.
 
-    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  Long texts are cut to
-    passages in proportion, so the sample is bounded.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  The bound is on rows, so it
+    also holds where ids repeat.
     """
     known = labels.filter(F.col(toxic).isin(0, 1)).groupBy(F.col(doc_id).alias("id")).agg(F.max(toxic).alias("toxic"))
-    words = F.filter(F.split(F.coalesce(F.col(text), F.lit("")), r"\s+"), lambda word: word != "")
-    # Passages of 50 words at even distances.
-    passages = F.transform(F.sequence(F.lit(0), F.lit(WORDS // 50 - 1)), lambda i: F.slice("words", (F.size("words") * i / (WORDS // 50)).cast("int") + 1, 50))
-    cut = F.when(F.size("words") <= WORDS, F.col("words")).otherwise(F.flatten(passages))
-    chosen = known.orderBy(F.xxhash64("id"), "id").limit(DOCUMENTS)
+    order = [F.xxhash64("id"), F.col("id")]
+    chosen = known.orderBy(*order).limit(DOCUMENTS)
     rows = documents.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id")
-    rows = rows.select("id", "toxic", words.alias("words"))
+    rows = rows.orderBy(*order, F.xxhash64("text")).limit(DOCUMENTS)
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [(row["id"], row["text"], row["toxic"]) for batch in batches for row in batch.to_pylist()]
-        found.sort(key=lambda row: (zlib.crc32(str(row[0]).encode()), row[1]))
-        model = train([text for _, text, _ in found], np.array([toxic for _, _, toxic in found], dtype=int))
+        found.sort(key=lambda row: (zlib.crc32(str(row[0]).encode()), row[1] or ""))
+        model = train([text or "" for _, text, _ in found], np.array([toxic for _, _, toxic in found], dtype=int))
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)])], ["model"])
 
     # The sample is bounded, so one task can hold it; an executor has more room for it than the driver.
-    fitted = rows.select("id", "toxic", F.array_join(cut, " ").alias("text")).repartition(1).mapInArrow(fit, "model binary").first()
+    fitted = rows.select("id", "toxic", "text").repartition(1).mapInArrow(fit, "model binary").first()
     return pickle.loads(fitted["model"]) if fitted else train([], np.array([], dtype=int))
 
 

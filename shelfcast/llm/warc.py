@@ -5,16 +5,20 @@ each root.  A leaf is the hash of a record.  A node covers a range of offsets
 and hashes what lies in it in order: records at the lowest level, ranges
 ``FANOUT`` times as narrow at the others.  The root covers a whole archive.
 From roots that differ, the audit follows only differing ranges down to the
-damaged records.
+records in them, and matches these by their ids.  A lost or added record moves all
+later ones of its archive; those are looked at too, but a record that has only moved
+is sound.
 
 Everything is a DataFrame expression.  Defined results: a null text is an empty
-record; archives or records that only one side has are reported as missing
+record; records that share an id are matched by what they hold, then in turn; archives or records that only one side has are reported as missing
 there; rows without an archive form one archive of their own; two empty sides
 agree.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,12 +95,28 @@ def audit_replicas(primary: DataFrame, replica: DataFrame) -> DataFrame:
             level = [_inside(side, suspect, size * FANOUT) for side in level]
         found = _differing(*level)
         suspect = freeze(found.select(F.coalesce("l.archive", "r.archive").alias("archive"), F.coalesce("l.offset", "r.offset").alias("offset")))
-    found = _differing(*(_inside(side, suspect, RANGE) for side in sides))
+    found = _unmatched(*(_inside(side, suspect, RANGE) for side in sides))
     state = F.when(F.col("r.digest").isNull(), "missing").when(F.col("l.digest").isNull(), "extra").otherwise("changed")
     both = [F.coalesce(f"l.{name}", f"r.{name}").alias(name) for name in ("archive", "offset", "record_id")]
     return found.select(*both, state.alias("state"), F.col("l.digest").alias("digest"), F.col("r.digest").alias("replica_digest"))
 
 
+def _unmatched(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Records of either side without an equal one of their archive and id on the other, those of one id side by side."""
+
+    def numbered(side: DataFrame, *keys: str) -> DataFrame:
+        return side.withColumn("turn", F.row_number().over(Window.partitionBy(*keys).orderBy("digest", "offset")))
+
+    def same(keys: tuple[str, ...]) -> Column:
+        return reduce(Column.__and__, (F.col(f"l.{key}").eqNullSafe(F.col(f"r.{key}")) for key in keys))
+
+    equal = ("archive", "record_id", "digest")
+    ours, theirs = (freeze(numbered(side, *equal)) for side in (left, right))
+    rest = [a.alias("l").join(b.alias("r"), same((*equal, "turn")), "left_anti") for a, b in ((ours, theirs), (theirs, ours))]
+    ours, theirs = (numbered(side, "archive", "record_id") for side in rest)
+    return ours.alias("l").join(theirs.alias("r"), same(("archive", "record_id", "turn")), "full")
+
+
 def _inside(entries: DataFrame, ranges: DataFrame, size: int) -> DataFrame:
     """The entries that lie in one of the ranges."""
     inside = ranges.select(F.col("archive").alias("of"), F.col("offset").alias("start"))
