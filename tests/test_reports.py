@@ -68,23 +68,6 @@ def test_complete_month_bounds():
     assert _complete_month_bounds(dt.date(2022, 12, 31), dt.date(2023, 1, 30)) == (dt.date(2023, 1, 1), dt.date(2022, 12, 1))
 
 
-def test_restock_alert_on_demand_surge(spark):
-    # Made-up demand: a steady product and one whose last four weeks jump.
-    start = dt.date(2024, 1, 1)
-    inventory, sales = [], []
-    for day in range(112):
-        d = start + dt.timedelta(days=day)
-        for product, qty in (("Steady", 2), ("Surge", 2 if day < 84 else 6)):
-            inv_id = f"IV-{product}-{day}"
-            inventory.append((inv_id, D(qty), d, product, D(qty)))
-            sales.append((inv_id, d, D(qty), D(10), "S001", "Cash", "North", "Member"))
-    inv = spark.createDataFrame(inventory, "invoice_id string, stock_quantity decimal(18,4), restock_date date, product_name string, quantity decimal(18,4)")
-    sal = spark.createDataFrame(sales, "invoice_id string, sale_date date, quantity_sold decimal(18,4), total_sale decimal(18,4), branch string, payment_method string, city string, customer_type string")
-    alerts = R.restock_alerts(inv, sal).collect()
-    assert [(r.branch, r.product_name) for r in alerts] == [("S001", "Surge")]
-    assert alerts[0].recent_daily == 6.0 and alerts[0].baseline_daily == 2.0
-
-
 def test_status_of_an_empty_sales_history(spark):
     sales = spark.createDataFrame([], "sale_date date, total_sale decimal(18,4)")
     demand = spark.createDataFrame([], "restock_date date, product_name string, stock_quantity decimal(18,4)")

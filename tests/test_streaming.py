@@ -216,3 +216,69 @@ def test_totals_include_rows_of_other_jobs(spark, scratch):
     # A made-up sale that another job loads between two runs of the stream.
     store.append("sales_history", sale.withColumn("invoice_id", F.lit("IV-OTHER")))
     run_with("drop-4")
+
+
+def test_invoice_files_load_whatever_the_order_of_their_columns(spark, scratch):
+    from feeds import HEADER
+
+    titles, stores = HEADER.split(","), {}
+    for kind in ("same", "mixed"):
+        os.makedirs(f"{scratch}/{kind}")
+        for rank, (drop_id, _, lines) in enumerate(_files()):
+            rows = [titles, *(line.split(",") for line in lines)]
+            # Quoted fields with a comma, a line break and spaces at the ends, made up for the test.
+            rows[1][2] = '" North, ""Old""\nTown "'
+            step = -1 if kind == "mixed" and drop_id % 2 else 1
+            path = f"{scratch}/{kind}/drop-{drop_id}.csv"
+            with open(path, "w", encoding="utf-8") as file:
+                file.writelines(",".join(row[::step]) + "\n" for row in rows)
+            os.utime(path, (1_600_000_000 + rank, 1_600_000_000 + rank))
+        stores[kind] = _empty_store(spark, f"{scratch}/store-{kind}")
+        S.run_ingest_stream(spark, f"{scratch}/{kind}", stores[kind], f"{scratch}/ckpt-{kind}", f"{scratch}/log-{kind}", files_per_batch=2, fmt="csv")
+    assert _tables(stores["same"]) == _tables(stores["mixed"])
+    loaded = S.loaded_products(spark, f"{scratch}/log-mixed")
+    assert sorted(map(repr, loaded.drop("drop_id").collect())) == sorted(map(repr, stores["mixed"].read("products").collect()))
+    assert ' North, "Old"\nTown ' in {row.city for row in loaded.collect()}
+
+
+def test_late_arrivals_are_counted_once_across_restarts(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    landing = _land(spark, f"{scratch}/landing")
+    expected = []
+    for drop_id, arrived, lines in _files():
+        days = [line.split(",")[10] for line in lines]
+        ages = []
+        for day in days:
+            try:
+                ages.append((arrived.date() - dt.datetime.strptime(day, "%m/%d/%Y").date()).days)
+            except ValueError:
+                ages.append(0)
+        expected.append((drop_id, len(lines), sum(age > 4 for age in ages)))
+    assert sum(late for *_, late in expected) > 3
+
+    class StopsInSecondBatch(S.LateArrivalsBatch):
+        def __call__(self, batch, batch_id):
+            super().__call__(batch, batch_id)
+            if batch_id == 1:
+                raise Crash("stopped after the write")
+
+    with pytest.raises(Exception):
+        _run(spark, landing, None, f"{scratch}/ckpt", None, StopsInSecondBatch(f"{scratch}/late", 4))
+    counts = S.run_late_arrivals_stream(spark, landing, f"{scratch}/late", f"{scratch}/ckpt", days=4, files_per_batch=1).collect()
+    assert sorted((r.drop_id, r["lines"], r.late_lines) for r in counts) == sorted(expected)
+
+
+def test_drilldown_equals_a_full_recompute_after_late_files(spark, scratch):
+    from shelfcast.operators.reports import sales_drilldown
+
+    os.makedirs(f"{scratch}/landing")
+    landing = _land(spark, f"{scratch}/landing")
+    store = _empty_store(spark, f"{scratch}/store")
+    drilldown = S.DrilldownTotals(f"{scratch}/drilldown")
+    drilldown.initialise(store)
+    with pytest.raises(Exception):
+        _run(spark, landing, store, f"{scratch}/ckpt", f"{scratch}/log", CrashAfterProducts(store, f"{scratch}/log", crash_batch=1, drilldown=drilldown))
+    S.run_ingest_stream(spark, landing, store, f"{scratch}/ckpt", f"{scratch}/log", files_per_batch=1, drilldown=drilldown)
+    # So few invoices are counted exactly by the sketches.
+    expected = sales_drilldown(store.read("products"))
+    assert sorted(map(repr, drilldown.report(spark).collect())) == sorted(map(repr, expected.collect()))
