@@ -1,7 +1,7 @@
 """Expected results as SQL (DuckDB dialect): what each job returns.
 
 Each constant is one SELECT over the tables ``invoice_drops``, ``products``,
-``sales_history`` and ``inventory`` registered as views under those names.
+``sales_history``, ``inventory`` and ``stock_counts`` registered as views under those names.
 The test suite runs them in DuckDB and compares the jobs' results with them.
 They restate the rules independently of the Spark code: the same feed
 typing, keep-first order, date rule and grouping semantics.
@@ -277,6 +277,21 @@ BRANCH_PAYMENT_MIX_SQL = (
 )
 
 # Job name -> SQL of its expected result, for every job whose result SQL can state exactly.
+# For every month, the newest count of each bay up to its end.
+STOCK_MOVEMENT_SQL = (
+    "WITH c AS (SELECT DISTINCT * FROM stock_counts WHERE branch IS NOT NULL AND product_name IS NOT NULL AND quantity_on_hand IS NOT NULL), "
+    "m AS (SELECT branch, product_name, CAST(unnest(generate_series(date_trunc('month', min(counted_on)), "
+    "(SELECT date_trunc('month', max(counted_on)) FROM c), INTERVAL 1 MONTH)) AS DATE) AS month_start FROM c GROUP BY branch, product_name), "
+    "b AS (SELECT m.*, c.bay, arg_max(c.quantity_on_hand, (c.counted_on, c.count_id)) AS quantity FROM m JOIN c USING (branch, product_name) "
+    "WHERE c.counted_on < m.month_start + INTERVAL 1 MONTH GROUP BY ALL), "
+    "s AS (SELECT branch, product_name, month_start, sum(quantity) AS closing FROM b GROUP BY ALL), "
+    f"l AS ({STOCK_LEVELS_SQL}), "
+    "r AS (SELECT s.*, coalesce(l.quantity, 0) AS sold, lag(closing) OVER (PARTITION BY branch, product_name ORDER BY month_start) AS opening "
+    "FROM s LEFT JOIN l USING (branch, product_name, month_start)) "
+    "SELECT branch, product_name, month_start, CAST(opening AS DECIMAL(28,4)) AS opening_stock, CAST(sold AS DECIMAL(28,4)) AS sold, "
+    "CAST(closing - opening + sold AS DECIMAL(28,4)) AS received, CAST(closing AS DECIMAL(28,4)) AS closing_stock FROM r"
+)
+
 EXPECTED_SQL = {
     "csv_scan": CSV_SCAN_SQL,
     "dedupe_keep_first": DEDUPE_KEEP_FIRST_SQL,
@@ -319,4 +334,5 @@ EXPECTED_SQL = {
     "stock_levels": STOCK_LEVELS_SQL,
     "base_table_consistency": BASE_TABLE_CONSISTENCY_SQL,
     "branch_payment_mix": BRANCH_PAYMENT_MIX_SQL,
+    "stock_movement": STOCK_MOVEMENT_SQL,
 }

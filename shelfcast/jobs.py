@@ -383,6 +383,16 @@ def replenishment_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.replenishment_plan(_table(spark, tables_dir, "stock_counts"), _inventory(spark, tables_dir), _sales(spark, tables_dir))
 
 
+def stock_transfer_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next month's transfers between branches, and what is left to buy."""
+    return K.stock_transfer_plan(replenishment_plan(spark, tables_dir))
+
+
+def stock_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the stock of every branch and product moved by month."""
+    return K.stock_movement(_table(spark, tables_dir, "stock_counts"), _inventory(spark, tables_dir), _sales(spark, tables_dir))
+
+
 def branch_sales_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which a branch's revenue departs sharply from its forecast model."""
     return FC.branch_sales_alerts(_sales(spark, tables_dir))

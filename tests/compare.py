@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("invoice_drops", "products", "sales_history", "inventory")
+TABLES = ("invoice_drops", "products", "sales_history", "inventory", "stock_counts")
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
