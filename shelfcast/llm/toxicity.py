@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-DOCUMENTS = 3000
+DOCUMENTS = 1500
 # Words in a chain at most, in training and in scoring.
 CHAIN = 64
 # Parts of the sample, each scored by a field that learned from the others.
@@ -44,7 +44,7 @@ SLOTS = 1 << 18
 # A word is labelled toxic if a form of it is LIFT times as frequent in toxic documents as in clean ones, with PROOF more to show it.
 LIFT, PROOF = 4.0, 3.0
 # Words whose weights a worker remembers, and characters that are tagged at a time.
-REMEMBERED, CHARS_AT_A_TIME = 300_000, 1_500_000
+REMEMBERED, CHARS_AT_A_TIME = 100_000, 1_500_000
 _SENTENCE_END = (".", "!", "?")
 _edges = re.compile(r"^[\W_]+|[\W_]+$")
 # Added to the weight of words that end a sentence.
