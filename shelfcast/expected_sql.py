@@ -9,6 +9,7 @@ typing, keep-first order, date rule and grouping semantics.
 
 from __future__ import annotations
 
+from shelfcast.plans.star import DIMENSIONS
 from shelfcast.schema import FEED_COLUMNS, FEED_DECIMAL_COLUMNS, FEED_DOUBLE_COLUMNS, MISSING_TOKENS
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
@@ -276,6 +277,16 @@ BRANCH_PAYMENT_MIX_SQL = (
     "CAST(revenue AS DOUBLE) / nullif(CAST(sum(revenue) OVER (PARTITION BY branch, month_start) AS DOUBLE), 0) AS share FROM r"
 )
 
+# Every spelling of a dimension's names, its member (lower case, no outer spaces) and the member's most frequent spelling.
+PUBLISH_STAR_SCHEMA_SQL = (
+    "WITH s AS (" + " UNION ALL ".join(f"SELECT '{name}' AS dimension, trim({name}, ' ') AS spelling, total FROM products" for name in DIMENSIONS) + "), "
+    "k AS (SELECT *, CASE WHEN coalesce(spelling, '') = '' THEN 'unknown' ELSE lower(spelling) END AS key FROM s), "
+    "n AS (SELECT dimension, key, CASE WHEN key = 'unknown' THEN 'Unknown' ELSE spelling END AS member FROM k GROUP BY dimension, key, spelling "
+    "QUALIFY row_number() OVER (PARTITION BY dimension, key ORDER BY count(*) DESC, spelling) = 1) "
+    "SELECT dimension, member, count(*) AS fact_rows, CAST(coalesce(sum(total), 0) AS DECIMAL(28,4)) AS revenue "
+    "FROM k JOIN n USING (dimension, key) GROUP BY dimension, member"
+)
+
 # Job name -> SQL of its expected result, for every job whose result SQL can state exactly.
 # For every month, the newest count of each bay up to its end.
 STOCK_MOVEMENT_SQL = (
@@ -335,4 +346,5 @@ EXPECTED_SQL = {
     "base_table_consistency": BASE_TABLE_CONSISTENCY_SQL,
     "branch_payment_mix": BRANCH_PAYMENT_MIX_SQL,
     "stock_movement": STOCK_MOVEMENT_SQL,
+    "publish_star_schema": PUBLISH_STAR_SCHEMA_SQL,
 }

@@ -19,9 +19,11 @@ from shelfcast.operators import reports as R
 from shelfcast.operators import series as S
 from shelfcast.plans import forecast as FC
 from shelfcast.plans import ingest as I
+from shelfcast.plans import star
 from shelfcast.plans import stock as K
 from shelfcast.plans.clean import clean_sales as _clean
 from shelfcast.schema import FEED_COLUMNS, POSITION_COLUMNS
+from shelfcast.session import scratch_path
 from shelfcast.sources.feed import type_feed
 from shelfcast.sources.store import TableStore, current_path
 
@@ -396,3 +398,10 @@ def stock_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
 def branch_sales_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which a branch's revenue departs sharply from its forecast model."""
     return FC.branch_sales_alerts(_sales(spark, tables_dir))
+
+
+def publish_star_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and revenue of every member of a star schema published from the stored invoices."""
+    store = star.star_store(spark, scratch_path(spark, "star"))
+    star.publish_star_schema(_products(spark, tables_dir), store)
+    return star.member_sales(store)
