@@ -2,6 +2,8 @@
 
 import datetime as dt
 import os
+from collections import defaultdict
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
@@ -282,3 +284,56 @@ def test_drilldown_equals_a_full_recompute_after_late_files(spark, scratch):
     # So few invoices are counted exactly by the sketches.
     expected = sales_drilldown(store.read("products"))
     assert sorted(map(repr, drilldown.report(spark).collect())) == sorted(map(repr, expected.collect()))
+
+
+def _plain_levels(counts, store):
+    """Stock levels by walking through the stored tables row by row."""
+    branches = defaultdict(set)
+    for row in store.read("sales_history").collect():
+        branches[row.invoice_id].add(row.branch)
+    sold = defaultdict(lambda: defaultdict(D))
+    for row in store.read("inventory").collect():
+        own = branches[row.invoice_id]
+        if len(own) == 1 and None not in own:
+            sold[min(own), row.product_name][row.restock_date] += row.stock_quantity or 0
+    bays = defaultdict(dict)
+    for count_id, branch, bay, product, day, quantity in sorted(counts, key=lambda count: (count[4], count[0])):
+        if None not in (branch, product, quantity):
+            bays[branch, product][bay] = (day, quantity)
+    levels = set()
+    for pair, own in bays.items():
+        counted_on, counted = max(day for day, _ in own.values()), sum(quantity for _, quantity in own.values())
+        so_far, ran_out = D(0), counted_on if counted <= 0 else None
+        for day in sorted(day for day in sold[pair] if day > counted_on):
+            so_far += sold[pair][day]
+            ran_out = ran_out or (day if so_far >= counted else None)
+        levels.add((*pair, counted_on, counted, so_far, counted - so_far, ran_out))
+    return levels
+
+
+def test_stock_levels_follow_the_sales_across_a_restart(spark, scratch):
+    os.makedirs(f"{scratch}/landing")
+    landing = _land(spark, f"{scratch}/landing")
+    store = _empty_store(spark, f"{scratch}/store")
+    # Made-up leftovers of broken loads: one invoice without its sale, one without its stock.
+    store.append("inventory", spark.createDataFrame([("A-1", D(5), dt.date(2019, 1, 12), "Food", D(5))], INVENTORY_SCHEMA))
+    store.append("sales_history", spark.createDataFrame([("A-9", dt.date(2019, 1, 1), D(1), D(10), "B", "Cash", "South", "Member")], SALES_SCHEMA))
+    # Made-up counts: two bays, a corrected count, one without a quantity, empty shelves and a product that nobody buys.
+    first, later = dt.date(2019, 1, 4), dt.date(2019, 1, 5)
+    counts = [
+        (1, "A", "a", "Food", first, D(90)), (2, "A", "a", "Food", later, D(3)), (3, "A", "b", "Food", first, D(2)), (4, "A", "b", "Food", later, None),
+        (5, "B", "a", "Food", first, D(1)), (6, "B", "a", "Home", first, D(9)), (7, "B", "a", "Home", first, D(0)), (8, "A", "a", "Boats", first, D(7)),
+        (9, None, "a", "Food", first, D(7)), (10, "A", "a", "Sports", first, D(50)),
+    ]
+    frame = spark.createDataFrame(counts, "count_id long, branch string, bay string, product_name string, counted_on date, quantity_on_hand decimal(18,4)")
+    stock = S.StockTotals(f"{scratch}/stock", frame)
+    stock.initialise(store)
+    assert set(map(tuple, stock.latest(spark, "levels").collect())) == _plain_levels(counts, store)
+    with pytest.raises(Exception):
+        _run(spark, landing, store, f"{scratch}/ckpt", f"{scratch}/log", CrashAfterProducts(store, f"{scratch}/log", crash_batch=1, stock=stock))
+    # The stopped batch had not reached the stock yet.
+    assert set(map(tuple, stock.latest(spark, "levels").collect())) == _plain_levels(counts, store)
+    S.run_ingest_stream(spark, landing, store, f"{scratch}/ckpt", f"{scratch}/log", files_per_batch=1, stock=stock)
+    found = set(map(tuple, stock.latest(spark, "levels").collect()))
+    assert found == _plain_levels(counts, store)
+    assert {row[:2]: row[6] for row in found}["A", "Food"] == dt.date(2019, 1, 12)
