@@ -1,19 +1,20 @@
 """Exact top-k search by BM25 for the documents most like whole texts.
 
-The index has a row for each document: its terms with their counts.  It stays
-where it is; the queries come to it in rounds of at most about ``QUERY_TERMS``
-terms, so neither grows with the other.  Document frequencies and the mean length
-are of all documents, so a document has the same score wherever it lies.
-
-Whole texts have hundreds of terms, most of them common.  The ``OFTEN`` most
-common terms of a round are columns of a matrix, and a matrix product adds up
-what they give; the others are added from lists of the documents that have them.
-Documents lie in blocks of ``BLOCK``.  The highest score of each common term in a
-block, with the best sum of the others there, bounds what the block can reach,
-and queries skip blocks whose bound lies below the k-th best score found.  The
-sums are in single precision with ``SLACK`` to spare, and all that could be among
-the best is scored again in double precision, so no document of the true top k
-is lost.
+The index is an inverted one, in segments of up to ``DOCUMENTS`` documents: the terms
+of a segment in order, and for each of them its postings, which are the documents that have
+it and how often.  Each segment is searched on its own.  Document frequencies and
+the mean length are of all documents, so a document has the same score wherever
+it lies, and the best of all segments together are exact.
+
+A query reads the postings of its own terms only, rare terms first.  The best
+documents by these are scored in full, which gives a score to reach.  Common terms,
+which have most of the postings, are read only until the others can add no more than a
+part of that score.  The highest scores of these others in each block of documents
+bound what a document can still reach, and only documents whose bound is high
+enough are looked up.
+
+The index stays where it is; the queries come to it in rounds of about
+``QUERY_TERMS`` terms, so neither grows with the other.
 
 Defined results: null and empty texts are documents without terms; queries
 without terms find nothing; equal scores are ordered by id; rows that repeat an
@@ -25,7 +26,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +33,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.session import freeze
+from shelfcast.session import freeze, scratch_path
 
 K1, B = 1.2, 0.75
 BLOCK = 64
-# Documents and queries that are scored against each other at once, which bounds the memory of a task.
-DOCUMENTS, QUERIES = 4096, 256
+# Terms in more than one of so many documents of a segment are common ones.
+COMMON = 8
+# A query reads common terms until the others can add only this share of the score to reach.
+LEFT = 0.4
+# A segment is full at so many documents (32,767 at most) or postings, which bounds the memory of a task.
+DOCUMENTS, POSTINGS = 4096, 1_000_000
 # Terms of queries in one round.
 QUERY_TERMS = 1_000_000
-OFTEN = 1024
-# More than single precision loses in a sum of OFTEN positive numbers, as a share of it.
-SLACK = 1e-3
+# More than a bound can lose by adding in another order than the scores, as a share of it.
+SLACK = 1e-9
+# Segments are large rows, so few of them are read at once.
+ROW_GROUP_BYTES = 16 * 1024 * 1024
+SEGMENT = "doc_ids array<long>, lengths array<int>, terms array<string>, sizes array<int>, places array<int>, counts array<int>"
 _words = re.compile(r"\w+").findall
 
 
@@ -52,22 +58,60 @@ def terms(text: str | None) -> Counter:
     return Counter(_words((text or "").lower()))
 
 
+def _segment(documents: list[tuple[int, Counter]]) -> pa.RecordBatch:
+    """The inverted index of some documents, as one row."""
+    names = pa.array([name for _, own in documents for name in own], pa.string()).dictionary_encode()
+    order = pc.sort_indices(names.dictionary).to_numpy()
+    codes = np.argsort(order)[names.indices.to_numpy()]
+    postings = np.argsort(codes, kind="stable")
+    places = np.repeat(np.arange(len(documents)), [len(own) for _, own in documents])
+    counts = np.fromiter((count for _, own in documents for count in own.values()), np.int32, len(codes))
+    columns = [
+        pa.array([doc_id for doc_id, _ in documents], pa.int64()),
+        pa.array([own.total() for _, own in documents], pa.int32()),
+        names.dictionary.take(pa.array(order)),
+        pa.array(np.bincount(codes, minlength=len(order)), pa.int32()),
+        pa.array(places[postings], pa.int32()),
+        pa.array(counts[postings], pa.int32()),
+    ]
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column) for column in columns]
+    return pa.RecordBatch.from_arrays(lists, ["doc_ids", "lengths", "terms", "sizes", "places", "counts"])
+
+
 def build_index(documents: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``length`` in words and, in parallel arrays, the ``terms`` in order and their ``counts``."""
+    """Segments of an inverted index, one a row.
+
+    ``doc_ids`` and ``lengths`` in words are by document; ``terms`` and ``sizes`` (documents that have
+    it) by term; ``places`` (a document's number in ``doc_ids``) and ``counts`` by posting, term after term.
+    """
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, 500):
-                batch = whole.slice(start, 500)
-                found = [terms(value.as_py()) for value in batch.column(1)]
-                names = [sorted(own) for own in found]
-                offsets = pa.array(np.cumsum([0, *map(len, names)]), pa.int32())
-                counts = [own[name] for own, ordered in zip(found, names, strict=True) for name in ordered]
-                lists = [pa.ListArray.from_arrays(offsets, flat) for flat in (pa.array(chain.from_iterable(names), pa.string()), pa.array(counts, pa.int32()))]
-                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([own.total() for own in found], pa.int64()), *lists], ["doc_id", "length", "terms", "counts"])
+        gathered, postings = [], 0
+        for batch in batches:
+            for number, value in zip(batch.column(0), batch.column(1), strict=True):
+                own = terms(value.as_py())
+                if gathered and (len(gathered) == DOCUMENTS or postings + len(own) > POSTINGS):
+                    yield _segment(gathered)
+                    gathered, postings = [], 0
+                gathered.append((number.as_py(), own))
+                postings += len(own)
+        if gathered:
+            yield _segment(gathered)
 
     rows = documents.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text")).filter("doc_id is not null")
-    return rows.mapInArrow(index, "doc_id long, length long, terms array<string>, counts array<int>")
+    return rows.mapInArrow(index, SEGMENT)
+
+
+def query_terms(queries: DataFrame) -> DataFrame:
+    """``query`` and ``term``: every term of each query text, once."""
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [list(terms(value.as_py())) for value in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.string()))], ["query", "terms"])
+
+    rows = queries.select(F.col("query").cast("long").alias("query"), "text").filter("query is not null")
+    return rows.mapInArrow(split, "query long, terms array<string>").select("query", F.explode("terms").alias("term")).distinct()
 
 
 def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -76,98 +120,119 @@ def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 class Queries:
-    """The queries of a round, their terms numbered from the most common one."""
+    """The queries of a round; their terms are numbered in order."""
 
     def __init__(self, asked: pa.Table) -> None:
         coded = pa.array(asked.column("term").to_numpy(), pa.string()).dictionary_encode()
         codes, idf = coded.indices.to_numpy(), np.empty(len(coded.dictionary))
         idf[codes] = asked.column("idf").to_numpy()
-        order = np.argsort(idf, kind="stable")
+        order = pc.sort_indices(coded.dictionary).to_numpy()
         self.vocabulary, self.idf = coded.dictionary.take(pa.array(order)), idf[order]
-        self.often = min(OFTEN, len(order))
         self.ids, query = np.unique(asked.column("query").to_numpy(), return_inverse=True)
-        self.numbers = np.argsort(order)[codes][np.argsort(query, kind="stable")]
+        numbers = np.argsort(order)[codes]
+        self.numbers = numbers[np.lexsort((numbers, query))]
         self.starts = np.concatenate([[0], np.cumsum(np.bincount(query, minlength=len(self.ids)))])
 
 
-class Documents:
-    """Some documents of the index, as far as their terms are asked for."""
+class Segment:
+    """A segment of the index, opened for the terms of a round of queries."""
 
-    def __init__(self, rows: pa.RecordBatch, queries: Queries, mean_length: float) -> None:
-        self.ids = rows.column("doc_id").to_numpy()
-        numbers = pc.index_in(rows.column("terms").flatten(), value_set=queries.vocabulary)
-        asked = numbers.is_valid().to_numpy(zero_copy_only=False)
-        self.numbers = numbers.drop_null().to_numpy()
-        place = np.repeat(np.arange(len(self.ids)), pc.list_value_length(rows.column("terms")).to_numpy())[asked]
-        counts, lengths = rows.column("counts").flatten().to_numpy()[asked], rows.column("length").to_numpy()[place]
-        self.scores = queries.idf[self.numbers] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths / mean_length))
-        self.sizes = np.bincount(place, minlength=len(self.ids))
+    def __init__(self, row: pa.RecordBatch, queries: Queries, mean_length: float) -> None:
+        self.ids, lengths, sizes, places, counts = (row.column(name).flatten().to_numpy().astype(np.int64) for name in ("doc_ids", "lengths", "sizes", "places", "counts"))
+        held = pc.index_in(queries.vocabulary, value_set=row.column("terms").flatten())
+        asked = np.flatnonzero(held.is_valid().to_numpy(zero_copy_only=False))
+        held = held.drop_null().to_numpy()
+        at = _runs((np.cumsum(sizes, dtype=np.int64) - sizes)[held], sizes[held])
+        term, self.places, counts = np.repeat(asked, sizes[held]), places[at], counts[at]
+        self.scores = queries.idf[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.places] / mean_length))
+        self.sizes = np.bincount(term, minlength=len(queries.idf))
         self.starts = np.cumsum(self.sizes) - self.sizes
 
-        common = self.numbers < queries.often
-        self.common = np.zeros((len(self.ids), queries.often), dtype=np.float32)
-        self.common[place[common], self.numbers[common]] = self.scores[common]
-        self.blocks = np.arange(0, len(self.ids), BLOCK)
-        self.maxima = np.maximum.reduceat(self.common, self.blocks, axis=0)
-        rare = np.flatnonzero(~common)
-        rare = rare[np.argsort(self.numbers[rare], kind="stable")]
-        self.rare_places, self.rare_scores = place[rare], self.scores[rare]
-        self.rare_ends = np.concatenate([[0], np.cumsum(np.bincount(self.numbers[rare], minlength=len(queries.idf)))])
-
-    def rough_scores(self, queries: Queries, first: int, last: int, least: np.ndarray) -> np.ndarray:
-        """A row of scores for each query from ``first`` to before ``last``; those that can't reach ``least`` may be too low."""
-        numbers = queries.numbers[queries.starts[first] : queries.starts[last]]
-        row = np.repeat(np.arange(last - first), np.diff(queries.starts[first : last + 1]))
-        common = numbers < queries.often
-        wanted = np.zeros((last - first, queries.often), dtype=np.float32)
-        wanted[row[common], numbers[common]] = 1
-        row, numbers = row[~common], numbers[~common]
-        sizes = self.rare_ends[numbers + 1] - self.rare_ends[numbers]
-        at = _runs(self.rare_ends[numbers], sizes)
-        cells = np.repeat(row * len(self.ids), sizes) + self.rare_places[at]
-        scores = np.bincount(cells, self.rare_scores[at], (last - first) * len(self.ids)).astype(np.float32).reshape(last - first, -1)
-        bounds = wanted @ self.maxima.T + np.maximum.reduceat(scores, self.blocks, axis=1)
-        for start, bound in zip(self.blocks.tolist(), bounds.T, strict=True):
-            live, block = np.flatnonzero(bound > least * (1 - SLACK)), slice(start, start + BLOCK)
-            if len(live) == len(wanted):
-                scores[:, block] += wanted @ self.common[block].T
-            elif len(live):
-                scores[live, block] += wanted[live] @ self.common[block].T
-        return scores
-
-    def exact_scores(self, places: np.ndarray, asked: np.ndarray) -> np.ndarray:
-        """Scores of the documents at ``places`` for the terms marked in ``asked``, each added up in the order of its terms."""
-        sizes = self.sizes[places]
-        at = _runs(self.starts[places], sizes)
-        return np.bincount(np.repeat(np.arange(len(places)), sizes), self.scores[at] * asked[self.numbers[at]], len(places))
+        # A term's postings in one block of documents lie together.
+        block = self.places // BLOCK
+        new = np.flatnonzero(np.diff(term * (len(self.ids) // BLOCK + 1) + block, prepend=-1))
+        self.blocks, self.maxima = block[new], np.maximum.reduceat(self.scores, new) if len(new) else self.scores
+        self.block_counts = np.bincount(term[new], minlength=len(queries.idf))
+        self.block_starts = np.cumsum(self.block_counts) - self.block_counts
+        self.highest = np.zeros(len(queries.idf))
+        np.maximum.at(self.highest, term[new], self.maxima)
+
+        # Scores of common terms by document, to look single ones up.
+        common = np.flatnonzero(self.sizes * COMMON > len(self.ids))
+        self.column = np.full(len(queries.idf), -1)
+        self.column[common] = np.arange(len(common))
+        self.common, column = np.zeros((len(self.ids), len(common))), self.column[term]
+        self.common[self.places[column >= 0], column[column >= 0]] = self.scores[column >= 0]
+
+        # The same postings by document, to score single ones in full.
+        order = np.argsort(self.places.astype(np.int16), kind="stable")
+        self.own_terms, self.own_scores = term[order], self.scores[order]
+        self.own_sizes = np.bincount(self.places, minlength=len(self.ids))
+        self.own_starts = np.cumsum(self.own_sizes) - self.own_sizes
+
+    def best(self, numbers: np.ndarray, asked: np.ndarray, query: int, most: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and scores of the documents that may be among the ``most`` best of a query, given the score to reach.
+
+        ``numbers`` are the query's terms, which are also marked in ``asked``.
+        """
+        numbers = numbers[self.sizes[numbers] > 0]
+        column = self.column[numbers]
+        scores = self._add_up(numbers[column < 0])
+        scores[self.ids == query] = -np.inf
+        common = numbers[column >= 0]
+        if len(scores) > most:
+            first = np.argpartition(scores, -most)[-most:]
+            least = max(least, self._with_common(scores, first, common).min() * (1 - SLACK))
+        # The terms that give most for each posting come first; ``left`` is what the terms from each one on can add.
+        common = common[np.argsort(-self.highest[common] / self.sizes[common], kind="stable")]
+        left = np.cumsum(self.highest[common][::-1])[::-1]
+        read = np.count_nonzero(left > least * LEFT)
+        scores += self._add_up(common[:read])
+        bounds = scores + np.repeat(self._bounds(common[read:]), BLOCK)[: len(scores)]
+        found = np.flatnonzero((bounds > 0) & (bounds >= least * (1 - SLACK)))
+        full = self._with_common(scores, found, common[read:])
+        if len(full) > most:
+            least = max(least, np.partition(full, -most)[-most])
+        found = found[full >= least * (1 - SLACK)]
+        exact = self._exact(found, asked)
+        return self.ids[found[exact > 0]], exact[exact > 0]
+
+    def _add_up(self, numbers: np.ndarray) -> np.ndarray:
+        """What some terms give to each document."""
+        at = _runs(self.starts[numbers], self.sizes[numbers])
+        # Without postings the sums would be whole numbers.
+        return np.bincount(self.places[at], self.scores[at], len(self.ids)).astype(np.float64)
+
+    def _with_common(self, scores: np.ndarray, places: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Scores of some documents with what further common terms give to them."""
+        return scores[places] + self.common[places[:, None], self.column[numbers]].sum(axis=1)
+
+    def _bounds(self, numbers: np.ndarray) -> np.ndarray:
+        """What some terms can give at most to a document of each block."""
+        at = _runs(self.block_starts[numbers], self.block_counts[numbers])
+        return np.bincount(self.blocks[at], self.maxima[at], len(self.ids) // BLOCK + 1)
+
+    def _exact(self, places: np.ndarray, asked: np.ndarray) -> np.ndarray:
+        """Scores of some documents, each added up in the order of its terms."""
+        sizes = self.own_sizes[places]
+        at = _runs(self.own_starts[places], sizes)
+        return np.bincount(np.repeat(np.arange(len(places)), sizes), self.own_scores[at] * asked[self.own_terms[at]], len(places))
 
 
 def best_documents(batches: Iterator[pa.RecordBatch], queries: Queries, most: int, mean_length: float) -> Iterator[pa.RecordBatch]:
-    """The ``most`` best documents of each query among those of the index rows, but for the query's own."""
+    """The ``most`` best documents of each query among those of some segments, but for the query's own."""
     best = [(np.empty(0, np.int64), np.empty(0))] * len(queries.ids)
-    least, asked = np.zeros(len(queries.ids)), np.zeros(len(queries.idf), dtype=bool)
-    for rows in (batch.slice(start, DOCUMENTS) for batch in batches for start in range(0, batch.num_rows, DOCUMENTS)):
-        documents = Documents(rows, queries, mean_length)
-        for first in range(0, len(queries.ids), QUERIES):
-            last = min(first + QUERIES, len(queries.ids))
-            scores = documents.rough_scores(queries, first, last, least[first:last])
-            scores[queries.ids[first:last, None] == documents.ids] = 0
-            bar = least[first:last]
-            if rows.num_rows > most:
-                bar = np.maximum(bar, np.partition(scores, -most, axis=1)[:, -most])
-            row, places = np.nonzero(scores > (bar * (1 - SLACK))[:, None])
-            ends = np.searchsorted(row, np.arange(last - first + 1))
-            for own in np.unique(row).tolist():
-                query, found = first + own, places[ends[own] : ends[own + 1]]
-                numbers = queries.numbers[queries.starts[query] : queries.starts[query + 1]]
-                asked[numbers] = True
-                docs = np.concatenate([best[query][0], documents.ids[found]])
-                exact = np.concatenate([best[query][1], documents.exact_scores(found, asked)])
-                asked[numbers] = False
-                order = np.lexsort((docs, -exact))[:most]
-                best[query] = docs[order], exact[order]
-                if len(order) == most:
-                    least[query] = exact[order[-1]]
+    asked = np.zeros(len(queries.idf), dtype=bool)
+    for row in (batch.slice(number, 1) for batch in batches for number in range(batch.num_rows)):
+        segment = Segment(row, queries, mean_length)
+        for query, (docs, scores) in enumerate(best):
+            numbers = queries.numbers[queries.starts[query] : queries.starts[query + 1]]
+            asked[numbers] = True
+            found = segment.best(numbers, asked, queries.ids[query], most, scores[-1] if len(docs) == most else 0.0)
+            asked[numbers] = False
+            docs, scores = np.concatenate([docs, found[0]]), np.concatenate([scores, found[1]])
+            order = np.lexsort((docs, -scores))[:most]
+            best[query] = docs[order], scores[order]
     ids = np.repeat(queries.ids, [len(docs) for docs, _ in best])
     yield pa.RecordBatch.from_arrays([pa.array(ids), *(pa.array(np.concatenate(side)) for side in zip(*best, strict=True))], ["query_id", "doc_id", "score"])
 
@@ -180,13 +245,17 @@ def similar_documents(documents: DataFrame, queries: DataFrame, count: int, doc_
     among its results.  The top ``count`` by BM25 are exact.
     """
     spark = documents.sparkSession
-    index = freeze(build_index(documents, doc_id, text))
-    everything, words = index.agg(F.count("*"), F.sum("length")).first()
-    mean_length = max((words or 0) / max(everything, 1), 1.0)
-    frequencies = index.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("df"))
-    asked = build_index(queries, "query").select(F.col("doc_id").alias("query"), F.explode("terms").alias("term")).distinct()
+    path = scratch_path(spark, "search-index")
+    build_index(documents, doc_id, text).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+    index = spark.read.parquet(path)
+    words = F.aggregate("lengths", F.lit(0).cast("long"), lambda total, length: total + length)
+    everything, total = index.agg(F.sum(F.size("doc_ids")), F.sum(words)).first()
+    everything = everything or 0
+    mean_length = max((total or 0) / max(everything, 1), 1.0)
+    sizes = index.select(F.inline(F.arrays_zip("terms", "sizes")))
+    frequencies = sizes.toDF("term", "size").groupBy("term").agg(F.sum("size").alias("df"))
     idf = F.log1p((F.lit(everything) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    wanted = freeze(asked.join(frequencies, "term").select("query", "term", idf.alias("idf")))
+    wanted = freeze(query_terms(queries).join(frequencies, "term").select("query", "term", idf.alias("idf")))
 
     rounds = wanted.count() // QUERY_TERMS + 1
     results = spark.createDataFrame([], "query_id long, doc_id long, score double")
