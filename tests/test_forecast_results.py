@@ -1,6 +1,7 @@
 """Values, labels and padding of the forecasts, their pairs, exports and trend, on small made-up histories."""
 
 import datetime as dt
+import os
 from decimal import Decimal as D
 
 import pytest
@@ -144,6 +145,8 @@ def test_ingest_run_counts_reports_and_repeats_nothing(spark, scratch):
     skipped = spark.read.option("header", True).csv(f"{scratch}/run-1/skipped_products")
     assert sorted(r.product_name for r in skipped.collect()) == ["Home", "Sports"]
     assert spark.read.option("header", True).csv(f"{scratch}/run-1/snapshot").count() == sum(store.read(name).count() for name in BASE_TABLES)
+    written = [name for name in os.listdir(f"{scratch}/run-1/snapshot") if name.startswith("part-")]
+    assert written and all(name.endswith(".csv.gz") for name in written)
     again, _ = ingest_run(feed, store, f"{scratch}/run-2")
     assert {r.rows_added for r in again.collect()} == {0}
     with pytest.raises(ValueError):
