@@ -15,15 +15,15 @@ delta and appends only what is missing.
 When the rows come from several landed files that must be loaded one after
 another (a stream micro-batch), every file sees the tables as the earlier
 files left them.  That ordering is resolved without a loop: for each id and
-pair, the first file that carries it (a partial ``min`` aggregate over the
-file order) is the one that appends it.
+pair, the first file that carries it (a ``min`` over the file order) is the
+one that appends it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.plans.clean import clean_sales
@@ -97,15 +97,14 @@ def _ids_of(rows: DataFrame) -> DataFrame:
     return freeze(rows.select(ID).distinct())
 
 
-def _known(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """What the stored tables hold, from the register's rows for the ids of a load.
+def _known(keys: DataFrame) -> DataFrame:
+    """What the stored tables hold, one row for each id, from the register's rows for the ids of a load.
 
-    Returns per pair ``(_s_pair, _p_pair)`` and per id ``(_s_id, _i_id)``, each
-    of the load's size.
+    ``_s_dates`` and ``_p_dates`` are the dates on which an id is in ``sales_history`` and in ``products``.
     """
-    per_pair = keys.select(*PAIR, F.col("in_sales").alias("_s_pair"), F.col("in_products").alias("_p_pair"))
-    per_id = keys.groupBy(ID).agg(F.bool_or("in_sales").alias("_s_id"), F.bool_or("in_inventory").alias("_i_id"))
-    return per_pair, per_id
+    dates = {"_s_dates": "in_sales", "_p_dates": "in_products"}
+    listed = (F.collect_set(F.when(F.col(flag), F.col("sale_date"))).alias(name) for name, flag in dates.items())
+    return keys.groupBy(ID).agg(F.bool_or("in_sales").alias("_s_id"), F.bool_or("in_inventory").alias("_i_id"), *listed)
 
 
 def plan_ingest(cleaned: DataFrame, register: InvoiceRegister, by_file: bool = False) -> DataFrame:
@@ -117,44 +116,44 @@ def plan_ingest(cleaned: DataFrame, register: InvoiceRegister, by_file: bool = F
     ``arrived_at`` and ``drop_id`` and each file is loaded after the files
     landed before it.  Returns the cleaned rows with ``is_new``,
     ``to_products``, ``to_inventory`` and ``to_sales``.
+
+    Everything is decided among the rows of one id, so the rows move once.
     """
-    unit = F.struct("arrived_at", "drop_id") if by_file else F.lit(0)
-    rows = cleaned.withColumn("_u", unit)
-    per_pair, per_id = _known(freeze(register.look_up(_ids_of(rows))))
-    flagged = rows.join(per_pair, PAIR, "left").join(per_id, ID, "left")
+    known = _known(register.look_up(_ids_of(cleaned)))
+    # The files are compared by id, so the rows move by id in any case; sending ``known`` to all of them would save nothing.
+    known = known.hint("merge") if by_file else known
+    rows = cleaned.join(known, ID, "left").withColumns(
+        {
+            "_s_pair": F.coalesce(F.array_contains("_s_dates", F.col("sale_date")), F.lit(False)),
+            "_p_pair": F.coalesce(F.array_contains("_p_dates", F.col("sale_date")), F.lit(False)),
+        }
+    )
     if not by_file:
-        is_new = ~_is("_s_pair")
-        out = flagged.select(
-            "*",
+        is_new = ~F.col("_s_pair")
+        return rows.select(
+            *cleaned.columns,
             is_new.alias("is_new"),
-            (is_new & ~_is("_p_pair")).alias("to_products"),
+            (is_new & ~F.col("_p_pair")).alias("to_products"),
             (is_new & ~_is("_i_id")).alias("to_inventory"),
             (is_new & ~_is("_s_id")).alias("to_sales"),
         )
-        return out.drop("_u", "_s_pair", "_s_id", "_p_pair", "_i_id")
-
-    flagged = freeze(flagged)
-    # First file carrying each id not yet in sales_history: it appends the id there.
-    first_u = flagged.filter(~_is("_s_id")).groupBy(ID).agg(F.min("_u").alias("_first_u"))
-    # First file carrying each pair.
-    pair_u = flagged.groupBy(*PAIR).agg(F.min("_u").alias("_pair_u"))
-    step = flagged.join(first_u, ID, "left").join(pair_u, PAIR, "left")
-    at_first = F.coalesce(F.col("_u") == F.col("_first_u"), F.lit(False))
-    pair_elsewhere = F.coalesce(F.col("_pair_u") != F.col("_first_u"), F.lit(False))
-    is_new = ~_is("_s_pair") & (_is("_s_id") | at_first | pair_elsewhere)
-    step = step.withColumn("is_new", is_new).withColumn("to_sales", is_new & ~_is("_s_id") & at_first)
-    new_rows = step.filter("is_new")
-    first_new_u = new_rows.groupBy(ID).agg(F.min("_u").alias("_first_new_u"))
-    first_new_pair_u = new_rows.groupBy(*PAIR).agg(F.min("_u").alias("_first_new_pair_u"))
-    out = step.join(first_new_u, ID, "left").join(first_new_pair_u, PAIR, "left")
-    out = out.withColumn(
-        "to_inventory", F.col("is_new") & ~_is("_i_id") & F.coalesce(F.col("_u") == F.col("_first_new_u"), F.lit(False))
-    ).withColumn(
-        "to_products",
-        F.col("is_new") & ~_is("_p_pair") & F.coalesce(F.col("_u") == F.col("_first_new_pair_u"), F.lit(False)),
+
+    of_id, of_pair = Window.partitionBy(ID), Window.partitionBy(*PAIR)
+    rows = rows.withColumn("_u", F.struct("arrived_at", "drop_id"))
+    # The first file with an id that is not in sales_history yet appends it there.
+    rows = rows.withColumns({"_first_u": F.min("_u").over(of_id), "_pair_u": F.min("_u").over(of_pair)})
+    at_first = F.col("_u") == F.col("_first_u")
+    is_new = ~F.col("_s_pair") & (_is("_s_id") | at_first | (F.col("_pair_u") != F.col("_first_u")))
+    rows = rows.withColumn("is_new", is_new)
+    new_u = F.when(F.col("is_new"), F.col("_u"))
+    rows = rows.withColumns({"_first_new_u": F.min(new_u).over(of_id), "_first_new_pair_u": F.min(new_u).over(of_pair)})
+    return rows.select(
+        *cleaned.columns,
+        "is_new",
+        (F.col("is_new") & ~F.col("_p_pair") & (F.col("_u") == F.col("_first_new_pair_u"))).alias("to_products"),
+        (F.col("is_new") & ~_is("_i_id") & (F.col("_u") == F.col("_first_new_u"))).alias("to_inventory"),
+        (F.col("is_new") & ~_is("_s_id") & at_first).alias("to_sales"),
     )
-    keep = [c for c in cleaned.columns] + ["is_new", "to_products", "to_inventory", "to_sales"]
-    return out.select(*keep)
 
 
 @dataclass

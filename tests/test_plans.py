@@ -47,3 +47,19 @@ def test_partitioning_does_not_change_cleaning(spark, data_root):
     one = sorted(map(tuple, clean_sales(feed.coalesce(1)).rows.collect()), key=repr)
     many = sorted(map(tuple, clean_sales(feed.repartition(13)).rows.collect()), key=repr)
     assert one == many
+
+
+def test_a_load_joins_its_rows_once(spark, scratch):
+    import datetime as dt
+
+    from feeds import DIRTY_LINES, feed_frame, register_of
+    from shelfcast.plans.clean import clean_sales
+    from shelfcast.plans.ingest import plan_ingest
+    from shelfcast.sources.store import TableStore
+
+    feed = feed_frame(spark, [(1, dt.datetime(2019, 1, 10), DIRTY_LINES)])
+    register = register_of(TableStore(spark, scratch))
+    for by_file in (False, True):
+        rows = clean_sales(feed, within=["drop_id"], keep_position=by_file).rows
+        plan = plan_ingest(rows, register, by_file)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Join LeftOuter") == 1
