@@ -162,3 +162,11 @@ def test_loads_read_the_register_and_not_the_history(spark, scratch):
     plan = I.plan_ingest(clean_sales(feed_frame(spark, [(1, T0, DIRTY_LINES)])).rows, register)
     read = [*plan.inputFiles(), *register.look_up(plan.select("invoice_id").distinct()).inputFiles()]
     assert read and not [file for file in read if any(f"/{table}." in file for table in BASE_TABLES)]
+
+
+def test_a_look_up_neither_moves_the_register_nor_sends_ids_to_every_task(spark, scratch):
+    register = register_of(_seeded_store(spark, scratch))
+    ids = spark.createDataFrame([("A-1",), ("A-2",)], "invoice_id string")
+    plan = register.look_up(ids)._jdf.queryExecution().sparkPlan().toString()
+    prepared = register.look_up(ids)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and prepared.count("Exchange hashpartitioning") == 1
