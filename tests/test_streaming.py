@@ -337,3 +337,20 @@ def test_stock_levels_follow_the_sales_across_a_restart(spark, scratch):
     found = set(map(tuple, stock.latest(spark, "levels").collect()))
     assert found == _plain_levels(counts, store)
     assert {row[:2]: row[6] for row in found}["A", "Food"] == dt.date(2019, 1, 12)
+
+
+def test_a_batch_writes_only_its_own_totals(spark, scratch, monkeypatch):
+    from shelfcast.operators.reports import sales_drilldown
+
+    monkeypatch.setattr(S, "PARTS", 2)
+    store, drilldown, sizes = _empty_store(spark, f"{scratch}/store"), S.DrilldownTotals(f"{scratch}/drilldown"), []
+    drilldown.initialise(store)
+    for batch in range(4):
+        sale = (f"A-{batch}", "A", f"Town {batch}", "Member", "Male", "Toys", D(2), D(3), D(1), D(7), T0.date(), "10:00", "Cash", D(6), 1.0, D(1), 5.0)
+        rows, before = spark.createDataFrame([sale], PRODUCTS_SCHEMA).coalesce(1), store.fingerprint(drilldown.tables)
+        store.append("products", rows)
+        drilldown.update(store, rows.withColumn("to_products", F.lit(True)), batch, before)
+        sizes.append(spark.read.parquet(drilldown.path("finest", batch)).count())
+    # Every second batch merges what came before it.
+    assert sizes == [1, 2, 1, 4]
+    assert sorted(map(repr, drilldown.report(spark).collect())) == sorted(map(repr, sales_drilldown(store.read("products")).collect()))
