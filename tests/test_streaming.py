@@ -354,3 +354,13 @@ def test_a_batch_writes_only_its_own_totals(spark, scratch, monkeypatch):
     # Every second batch merges what came before it.
     assert sizes == [1, 2, 1, 4]
     assert sorted(map(repr, drilldown.report(spark).collect())) == sorted(map(repr, sales_drilldown(store.read("products")).collect()))
+
+
+def test_stock_counts_are_read_once_for_all_batches(spark, scratch):
+    columns = "count_id long, branch string, bay string, product_name string, counted_on date, quantity_on_hand decimal(18,4)"
+    spark.createDataFrame([(1, "A", "a", "Food", T0.date(), D(9))], columns).write.parquet(f"{scratch}/counts")
+    stock = S.StockTotals(f"{scratch}/stock", spark.read.parquet(f"{scratch}/counts"))
+    sold = spark.createDataFrame([], "branch string, product_name string, restock_date date, quantity decimal(28,4)")
+    levels = stock.reports({"sold": sold})["levels"]
+    assert [row.on_hand for row in levels.collect()] == [D(9)]
+    assert not [file for file in levels.inputFiles() if "/counts/" in file]
