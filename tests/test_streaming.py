@@ -364,3 +364,17 @@ def test_stock_counts_are_read_once_for_all_batches(spark, scratch):
     levels = stock.reports({"sold": sold})["levels"]
     assert [row.on_hand for row in levels.collect()] == [D(9)]
     assert not [file for file in levels.inputFiles() if "/counts/" in file]
+
+
+def test_a_long_backlog_makes_larger_batches_not_more(spark, scratch):
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    # Made-up files of two lines each.
+    for number in range(45):
+        feed_frame(spark, [(number, T0, DIRTY_LINES[:2])]).toPandas().to_parquet(f"{landing}/drop-{number}", coerce_timestamps="us", allow_truncated_timestamps=True)
+    assert S.files_for_batch(spark, landing, least=20) == 20
+    size = S.files_for_batch(spark, landing, least=2)
+    counts = S.run_late_arrivals_stream(spark, landing, f"{scratch}/late", f"{scratch}/ckpt", files_per_batch=size)
+    assert counts.count() == 45
+    batches = [name for name in os.listdir(f"{scratch}/late") if name.startswith("batch=")]
+    assert 1 < len(batches) <= S.BACKLOG_BATCHES
