@@ -45,9 +45,18 @@ def clean_sales(lines: DataFrame, within: Sequence[str] = (), keep_position: boo
         lines = lines.withColumn("invoice_id", null_if_missing("invoice_id"))
     first = type_feed(C.keep_first(lines, within=within))
     first = freeze(first) if check else first
-    invalid = C.invalid_date_rows(first)
     extra = [c for c in ("drop_id", "line_no", "arrived_at") if keep_position and c in lines.columns]
-    cleaned = C.validate_first_rows(first).select(*extra, *[c for c in PRODUCTS_COLUMNS])
+    return clean_first_lines(first, extra, check)
+
+
+def clean_first_lines(first: DataFrame, extra: Sequence[str] = (), check: bool = True) -> CleanResult:
+    """Apply the rules for dates and values to the typed first line of every invoice.
+
+    The cleaned rows also have the columns in ``extra``.  With ``check``, ``first`` is read
+    several times, so it should be a written table.
+    """
+    invalid = C.invalid_date_rows(first)
+    cleaned = C.validate_first_rows(first).select(*extra, *PRODUCTS_COLUMNS)
     if check:
         if count := invalid.count():
             logger.warning("%d invoices left out: their date is missing or invalid", count)

@@ -21,18 +21,25 @@ one that appends it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.plans.clean import clean_sales
+from shelfcast.functions.dates import parse_us_date
+from shelfcast.functions.numbers import null_if_missing
+from shelfcast.operators.cleaning import keep_first, require_columns, require_rows
+from shelfcast.plans.clean import clean_first_lines
 from shelfcast.plans.register import InvoiceRegister
-from shelfcast.schema import PRODUCTS_COLUMNS
+from shelfcast.schema import PRODUCTS_COLUMNS, UNKNOWN_ID
 from shelfcast.session import freeze
+from shelfcast.sources.feed import type_feed
 from shelfcast.sources.store import TableStore
 
 FLAGS = ("to_products", "to_inventory", "to_sales")
+# What the stored tables hold of a row: its id and date in sales_history and products, its id in sales_history and inventory.
+STORED = ("_s_pair", "_p_pair", "_s_id", "_i_id")
 ID = "invoice_id"
 PAIR = ["invoice_id", "sale_date"]
 
@@ -107,6 +114,40 @@ def _known(keys: DataFrame) -> DataFrame:
     return keys.groupBy(ID).agg(F.bool_or("in_sales").alias("_s_id"), F.bool_or("in_inventory").alias("_i_id"), *listed)
 
 
+def _stored_on(date: Column) -> dict[str, Column]:
+    """Whether ``sales_history`` and ``products`` hold a row's id with its date."""
+    return {name: F.coalesce(F.array_contains(dates, date), F.lit(False)) for name, dates in (("_s_pair", "_s_dates"), ("_p_pair", "_p_dates"))}
+
+
+def _flagged(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Where each row of one load goes, from what is stored of its id."""
+    is_new = ~F.col("_s_pair")
+    return rows.select(
+        *columns,
+        is_new.alias("is_new"),
+        (is_new & ~F.col("_p_pair")).alias("to_products"),
+        (is_new & ~_is("_i_id")).alias("to_inventory"),
+        (is_new & ~_is("_s_id")).alias("to_sales"),
+    )
+
+
+def first_lines_and_stored(lines: DataFrame, register: InvoiceRegister) -> DataFrame:
+    """The first line of every invoice of a feed, typed, and what the stored tables hold of its id.
+
+    The lines move once: they are compared with the register where the first of each id is found.
+    A missing id is empty text there, which no id is, and is stored as ``Unknown``.
+    """
+    lines = lines.withColumn(ID, null_if_missing(ID)) if ID in lines.columns else lines.withColumn(ID, F.lit(None).cast("string"))
+    # Missing ids may be many, so Unknown is asked for once instead.
+    unknown = lines.sparkSession.range(1).select(F.lit(UNKNOWN_ID).alias(ID))
+    known = _known(register.look_up(lines.select(ID).filter(F.col(ID).isNotNull()).unionByName(unknown)))
+    keys = F.when(F.col(ID) == UNKNOWN_ID, F.array(F.col(ID), F.lit(""))).otherwise(F.array(ID))
+    known = known.withColumn("_id", F.explode(keys)).drop(ID).hint("merge")
+    first = type_feed(keep_first(lines.withColumn("_id", F.coalesce(ID, F.lit(""))), key="_id"), keep=["_id"])
+    rows = first.join(known, "_id", "left").withColumns(_stored_on(parse_us_date("date")))
+    return rows.drop("_id", "_s_dates", "_p_dates")
+
+
 def plan_ingest(cleaned: DataFrame, register: InvoiceRegister, by_file: bool = False) -> DataFrame:
     """Flag every cleaned row: ``is_new`` and where it is appended.
 
@@ -121,21 +162,9 @@ def plan_ingest(cleaned: DataFrame, register: InvoiceRegister, by_file: bool = F
     """
     # The rows move to where the register has their ids; with files, they are then compared by id there.
     known = _known(register.look_up(cleaned.select(ID))).hint("merge")
-    rows = cleaned.join(known, ID, "left").withColumns(
-        {
-            "_s_pair": F.coalesce(F.array_contains("_s_dates", F.col("sale_date")), F.lit(False)),
-            "_p_pair": F.coalesce(F.array_contains("_p_dates", F.col("sale_date")), F.lit(False)),
-        }
-    )
+    rows = cleaned.join(known, ID, "left").withColumns(_stored_on(F.col("sale_date")))
     if not by_file:
-        is_new = ~F.col("_s_pair")
-        return rows.select(
-            *cleaned.columns,
-            is_new.alias("is_new"),
-            (is_new & ~F.col("_p_pair")).alias("to_products"),
-            (is_new & ~_is("_i_id")).alias("to_inventory"),
-            (is_new & ~_is("_s_id")).alias("to_sales"),
-        )
+        return _flagged(rows, cleaned.columns)
 
     of_id, of_pair = Window.partitionBy(ID), Window.partitionBy(*PAIR)
     rows = rows.withColumn("_u", F.struct("arrived_at", "drop_id"))
@@ -187,7 +216,7 @@ def apply_plan(plan: DataFrame, store: TableStore, guarded: bool = False) -> Loa
 
 @dataclass
 class IngestResult:
-    plan: DataFrame  # frozen: cleaned rows with is_new and the three append flags
+    plan: DataFrame  # read from a frozen table: cleaned rows with is_new and the three append flags
     counts: LoadCounts
     invalid_dates: DataFrame  # first lines of the feed that were left out for their date
 
@@ -199,12 +228,13 @@ class IngestResult:
 def ingest_sales(lines: DataFrame, store: TableStore) -> IngestResult:
     """Clean raw feed lines (as one unit) and load the new invoices into the store.
 
-    Cleaning errors are raised before any table is written.
+    Cleaning errors are raised before any of the base tables is written.
     """
-    cleaned = clean_sales(lines)
+    require_columns(require_rows(lines, "invoice feed"), ["date"])
     register = InvoiceRegister(store)
     register.refresh()
-    plan = freeze(plan_ingest(cleaned.rows, register))
+    cleaned = clean_first_lines(freeze(first_lines_and_stored(lines, register)), STORED)
+    plan = _flagged(cleaned.rows, PRODUCTS_COLUMNS)
     counts = apply_plan(plan, store)
     register.add(plan)
     return IngestResult(plan, counts, cleaned.invalid_dates)

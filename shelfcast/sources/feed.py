@@ -29,17 +29,17 @@ def snake_header(name: str) -> str:
     return text.lower()
 
 
-def type_feed(raw: DataFrame) -> DataFrame:
+def type_feed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Bind the feed's text columns by header name and type them.
 
     Missing-value tokens become null in every text column.  Money and quantity
     columns become DECIMAL(18,4) and the ratio and rating DOUBLE when their
-    text is a plain decimal number, else null.  Position columns and all
-    other columns keep their values; absent columns stay absent.
+    text is a plain decimal number, else null.  Position columns, those in
+    ``keep`` and all other columns keep their values; absent columns stay absent.
     """
     out = []
     for name in raw.columns:
-        if name in POSITION_COLUMNS:
+        if name in POSITION_COLUMNS or name in keep:
             out.append(F.col(name))
         elif name in FEED_DECIMAL_COLUMNS:
             out.append(parse_decimal(null_if_missing(name)).alias(name))

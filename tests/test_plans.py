@@ -63,3 +63,19 @@ def test_a_load_joins_its_rows_once(spark, scratch):
         rows = clean_sales(feed, within=["drop_id"], keep_position=by_file).rows
         plan = plan_ingest(rows, register, by_file)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("Join LeftOuter") == 1
+
+
+def test_a_load_moves_its_lines_once(spark, scratch):
+    import datetime as dt
+
+    from feeds import DIRTY_LINES, feed_frame, register_of
+    from shelfcast.plans.ingest import first_lines_and_stored
+    from shelfcast.sources.store import TableStore
+
+    feed = feed_frame(spark, [(1, dt.datetime(2019, 1, 10), DIRTY_LINES)])
+    rows = first_lines_and_stored(feed, register_of(TableStore(spark, scratch)))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange" in line]
+    # The lines and what is stored move to the ids; the ids asked for move to the register.
+    assert len([line for line in moved if "hashpartitioning(_id" in line]) == 2, plan
+    assert len(moved) == 3, plan
