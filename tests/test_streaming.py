@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feeds import DIRTY_LINES, feed_frame
 from shelfcast.operators.series import daily_sales
 from shelfcast.schema import INVENTORY_SCHEMA, PRODUCTS_SCHEMA, SALES_SCHEMA
+from shelfcast.sources.feed import json_lines, json_rows
 from shelfcast.sources.store import TableStore
 from shelfcast.streaming import ingest_stream as S
 
@@ -378,3 +379,30 @@ def test_a_long_backlog_makes_larger_batches_not_more(spark, scratch):
     assert counts.count() == 45
     batches = [name for name in os.listdir(f"{scratch}/late") if name.startswith("batch=")]
     assert 1 < len(batches) <= S.BACKLOG_BATCHES
+
+
+def test_small_json_landing_matches_parquet_landing(spark, scratch):
+    for name in ("pq", "json"):
+        os.makedirs(f"{scratch}/{name}")
+    parquet_landing, json_landing = _land(spark, f"{scratch}/pq"), f"{scratch}/json"
+    for rank, (drop_id, arrived, lines) in enumerate(_files()):
+        path = f"{json_landing}/drop-{drop_id}"
+        with open(path, "wb") as file:
+            file.write(b"\n".join(bytes(row.line) for row in json_lines(feed_frame(spark, [(drop_id, arrived, lines)])).orderBy("line_no").collect()))
+        os.utime(path, (1_600_000_000 + rank, 1_600_000_000 + rank))
+    a, b = _empty_store(spark, f"{scratch}/a"), _empty_store(spark, f"{scratch}/b")
+    S.run_ingest_stream(spark, parquet_landing, a, f"{scratch}/ck-a", f"{scratch}/log-a", files_per_batch=2)
+    S.run_ingest_stream(spark, json_landing, b, f"{scratch}/ck-b", f"{scratch}/log-b", files_per_batch=2, fmt="small_json")
+    assert _tables(a) == _tables(b)
+
+
+def test_json_lines_keep_every_value(spark):
+    # Made-up lines with missing and empty fields, line breaks, quotes and microseconds.
+    odd = [None, "", "a\nb", '"\\', "São", "\r\t", " x "]
+    lines = [[odd[(i + k) % len(odd)] for k in range(17)] for i in range(len(odd))]
+    feed = feed_frame(spark, [(1, dt.datetime(2019, 1, 10, 8, 0, 0, 123456), lines)])
+    files = json_lines(feed).agg(F.array_join(F.collect_list(F.col("line").cast("string")), "\n").cast("binary").alias("content"))
+    assert sorted(map(tuple, json_rows(files).collect()), key=repr) == sorted(map(tuple, feed.collect()), key=repr)
+    # A deliberately broken line.
+    with pytest.raises(Exception, match="(?i)malformed"):
+        json_rows(spark.createDataFrame([(b'{"drop_id": 1',)], "content binary")).collect()
